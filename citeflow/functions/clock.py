@@ -15,36 +15,33 @@ depend on both:
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A two-character integer field: two ASCII digits, a sign or space then a
-# digit, or a digit then a space.
-_SMALL_INT = r"^([0-9]{2}|[ +-][0-9]|[0-9] )$"
+# The lenient shape: two small-integer fields (two ASCII digits, a sign or
+# space then a digit, or a digit then a space) and at least one more character.
+_LENIENT = r"^(?s)([0-9]{2}|[ +-][0-9]|[0-9] )([0-9]{2}|[ +-][0-9]|[0-9] )(.)"
 _STRICT_CLOCK = r"^[0-9]{4}[APap]\z"
 
 
-def _small_int(text: Column) -> Column:
-    return F.when(text.rlike(_SMALL_INT), F.regexp_replace(text, " ", "").try_cast("int"))
+def lenient_readable(raw: Column) -> Column:
+    return F.coalesce(raw.rlike(_LENIENT), F.lit(False))
+
+
+def _field(raw: Column, group: int) -> Column:
+    return F.regexp_replace(F.regexp_extract(raw, _LENIENT, group), " ", "").try_cast("int")
 
 
 def lenient_hour_minute(raw: Column) -> tuple[Column, Column]:
-    """Hour (meridiem applied, unchecked) and minute of the lenient reading."""
-    h = _small_int(F.substring(raw, 1, 2))
-    m = _small_int(F.substring(raw, 3, 2))
-    suffix = F.upper(F.substring(raw, 5, 1))
-    readable = raw.isNotNull() & (F.length(raw) >= 5) & h.isNotNull() & m.isNotNull()
-    hour = (
-        F.when(~readable, F.lit(None).cast("int"))
-        .when((suffix == "P") & (h != 12), h + 12)
-        .when((suffix == "A") & (h == 12), F.lit(0))
-        .otherwise(h)
-    )
-    minute = F.when(readable, m)
-    return hour, minute
+    """Hour (meridiem applied, unchecked) and minute of the lenient reading,
+    both null when the value is unreadable."""
+    h = _field(raw, 1)
+    suffix = F.upper(F.regexp_extract(raw, _LENIENT, 3))
+    shift = F.when((suffix == "P") & (h != 12), 12).when((suffix == "A") & (h == 12), -12).otherwise(0)
+    return h + shift, _field(raw, 2)
 
 
 def lenient_time_24h(raw: Column) -> Column:
     """``HH:mm:00`` text of the lenient reading, or null when unreadable."""
     hour, minute = lenient_hour_minute(raw)
-    return F.when(hour.isNotNull(), F.format_string("%02d:%02d:00", hour, minute))
+    return F.when(lenient_readable(raw), F.format_string("%02d:%02d:00", hour, minute))
 
 
 def lenient_in_range(raw: Column) -> Column:

@@ -50,9 +50,16 @@ def parse_tickets(tickets: DataFrame) -> DataFrame:
 
 
 def prepare_tickets(tickets: DataFrame) -> DataFrame:
-    """Deduplicated, parsed tickets with the columns of ``PREPARED_COLUMNS``."""
-    parsed = parse_tickets(tickets).select(*PREPARED_COLUMNS, "hidden_time")
-    kept = deduplicate(parsed, IDENTITY, SURVIVOR_ORDER)
+    """Deduplicated, parsed tickets with the columns of ``PREPARED_COLUMNS``.
+
+    The timestamp is grouped on as a key copy and returned from the surviving
+    row.  A later filter on the timestamp (for example "timed tickets only")
+    then stays above the aggregate instead of being pushed into the scan with
+    the whole clock parse inlined several times into one generated method."""
+    parsed = (parse_tickets(tickets).select(*PREPARED_COLUMNS, "hidden_time")
+              .withColumn("_ts_key", F.col("violation_iso_timestamp")))
+    keys = ["_ts_key" if k == "violation_iso_timestamp" else k for k in IDENTITY]
+    kept = deduplicate(parsed, keys, SURVIVOR_ORDER)
     return kept.select(*PREPARED_COLUMNS)
 
 

@@ -7,10 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citeflow.operators.dedup import dedup_audit as _dedup_audit
-from citeflow.plans import reports
+from citeflow.plans import agency, audits, calendar, jobs, reports, values
+from citeflow.plans import offenders as offenders_plans
 from citeflow.plans.prepare import prepare_tickets
+from citeflow.session import fresh_path
 from citeflow.sources.lookups import read_agency_codes
-from citeflow.sources.tables import read_tickets
+from citeflow.sources.tables import read_amendments, read_tickets
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +90,183 @@ def busy_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_offender_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_offender_plates(offenders(spark, data_dir))
+
+
+# Per raw value readings.
+
+def clock_to_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    return values.clock_to_24h(read_tickets(spark, data_dir))
+
+
+def strict_clock_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return values.strict_clock_parts(read_tickets(spark, data_dir))
+
+
+def county_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return values.county_normalization(read_tickets(spark, data_dir))
+
+
+def issue_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return values.issue_date_parts(read_tickets(spark, data_dir))
+
+
+def agency_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return values.agency_name_lookup(read_tickets(spark, data_dir), read_agency_codes(spark, data_dir))
+
+
+# Audits of the raw table.
+
+def ticket_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.ticket_quality_profile(read_tickets(spark, data_dir))
+
+
+def clock_failure_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.clock_failure_classes(read_tickets(spark, data_dir))
+
+
+def parser_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.parser_disagreements(read_tickets(spark, data_dir))
+
+
+def dedup_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.dedup_collision_report(read_tickets(spark, data_dir))
+
+
+def cross_day_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.cross_day_merges(audits.dedup_collision_report(read_tickets(spark, data_dir)))
+
+
+def issue_date_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.issue_date_range_audit(read_tickets(spark, data_dir))
+
+
+def street_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.street_name_variants(read_tickets(spark, data_dir))
+
+
+def placeholder_plate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.placeholder_plate_report(read_tickets(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.late_arrivals(read_tickets(spark, data_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.duplicate_deliveries(read_tickets(spark, data_dir))
+
+
+def registration_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.registration_state_counts(read_tickets(spark, data_dir))
+
+
+def unknown_agency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.unknown_agency_codes(read_tickets(spark, data_dir), read_agency_codes(spark, data_dir))
+
+
+def amendment_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.amendment_orphans(read_tickets(spark, data_dir), read_amendments(spark, data_dir))
+
+
+# Agency reports.
+
+def agency_county_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agency.agency_county_share(prepared(spark, data_dir))
+
+
+def agency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agency.agency_coverage(prepared(spark, data_dir), read_agency_codes(spark, data_dir))
+
+
+def agency_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agency.agency_daily_anomalies(prepared(spark, data_dir))
+
+
+def agency_county_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agency.agency_county_cube(prepared(spark, data_dir))
+
+
+# Time and place reports.
+
+def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.weekday_hour_heatmap(prepared(spark, data_dir))
+
+
+def county_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.county_month_rollup(prepared(spark, data_dir))
+
+
+def daily_county_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.daily_county_rolling(prepared(spark, data_dir))
+
+
+def monthly_county_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.monthly_county_trend(prepared(spark, data_dir))
+
+
+def street_rank_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.street_rank_by_county(prepared(spark, data_dir))
+
+
+def street_code_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.street_code_mix(prepared(spark, data_dir))
+
+
+def violation_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.violation_code_counts(prepared(spark, data_dir))
+
+
+# Plate-level reports.
+
+def repeat_offender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offenders_plans.repeat_offender_summary(repeat_offenders(spark, data_dir))
+
+
+def offender_threshold_crossing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offenders_plans.offender_threshold_crossing(repeat_offenders(spark, data_dir))
+
+
+def plate_ticket_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offenders_plans.plate_ticket_gaps(offenders(spark, data_dir))
+
+
+def plate_ticket_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offenders_plans.plate_ticket_chains(offenders(spark, data_dir))
+
+
+def plate_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offenders_plans.plate_attribute_history(offenders(spark, data_dir))
+
+
+def repeat_offender_vehicle_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offenders_plans.repeat_offender_vehicle_mix(repeat_offenders(spark, data_dir))
+
+
+def repeat_offenders_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offenders_plans.repeat_offenders_by_county(prepared(spark, data_dir))
+
+
+# Whole jobs.  Each publishes into a new folder of the session's shared work
+# folder and returns what the job returns; pass a target to the functions of
+# citeflow.plans.jobs to publish elsewhere.
+
+def offenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.offenders_job(spark, read_tickets(spark, data_dir), fresh_path(spark, "published"))
+
+
+def timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.timeline_job(spark, read_tickets(spark, data_dir), fresh_path(spark, "published"))
+
+
+def hotspots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.hotspots_job(spark, read_tickets(spark, data_dir), fresh_path(spark, "published"))
+
+
+def agency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.agency_job(spark, read_tickets(spark, data_dir), read_agency_codes(spark, data_dir),
+                           fresh_path(spark, "published"))
+
+
+def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.publish_reports(spark, read_tickets(spark, data_dir), read_agency_codes(spark, data_dir),
+                                fresh_path(spark, "published"))

@@ -1,0 +1 @@
+"""Writers that publish report datasets."""
