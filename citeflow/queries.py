@@ -12,7 +12,8 @@ from citeflow.plans import offenders as offenders_plans
 from citeflow.plans.prepare import prepare_tickets
 from citeflow.session import fresh_path
 from citeflow.sources.lookups import read_agency_codes
-from citeflow.sources.tables import read_amendments, read_tickets
+from citeflow.sources import csv_lines
+from citeflow.sources.tables import read_amendments, read_csv_lines, read_tickets
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,3 +271,17 @@ def agency_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_reports(spark, read_tickets(spark, data_dir), read_agency_codes(spark, data_dir),
                                 fresh_path(spark, "published"))
+
+
+# CSV export files held as raw lines.
+
+def ingest_ticket_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.ingest_ticket_lines(read_csv_lines(spark, data_dir))
+
+
+def read_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.headerless_fields(read_csv_lines(spark, data_dir))
+
+
+def csv_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.line_outcome_counts(read_csv_lines(spark, data_dir))
