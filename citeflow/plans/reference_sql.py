@@ -12,20 +12,29 @@ from functools import lru_cache
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-FRAGMENTS = ("county_of", "strict_hour")
+# Expression fragments, written ``{name}`` in the SQL files.
+FRAGMENTS = ("county_of", "strict_hour", "lenient_ok", "lenient_hour", "lenient_minute", "lenient_time",
+             "lenient_in_range", "parsed_date")
 
 
 @lru_cache(maxsize=None)
 def _body(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     text = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
-    text = text.replace("{county}", f"({_fragment('county_of')})")
-    return text.replace("{strict_hour}", f"({_fragment('strict_hour')})").strip().rstrip(";")
+    return _expand(text).strip().rstrip(";")
+
+
+def _expand(text: str) -> str:
+    text = text.replace("{county}", "{county_of}")
+    for name in FRAGMENTS:
+        if "{" + name + "}" in text:
+            text = text.replace("{" + name + "}", f"({_fragment(name)})")
+    return text
 
 
 @lru_cache(maxsize=None)
 def _fragment(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text().strip()
+    return _expand((SQL_DIR / f"{name}.sql").read_text().strip())
 
 
 def available() -> list[str]:
@@ -34,7 +43,7 @@ def available() -> list[str]:
 
 def _deps(name: str, seen: list[str]) -> None:
     names = set(available())
-    for dep in re.findall(r"[a-z_]+", _body(name)):
+    for dep in re.findall(r"[a-z_0-9]+", _body(name)):
         if dep in names and dep != name and dep not in seen:
             _deps(dep, seen)
             seen.append(dep)

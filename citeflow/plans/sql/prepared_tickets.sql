@@ -1,41 +1,19 @@
--- Deduplicated, parsed tickets, written for DuckDB over a view named tickets.
+-- Deduplicated, parsed tickets.
 WITH parsed AS (
-  SELECT
-    plate_id, plate_type, vehicle_make, street_name,
+  SELECT plate_id, plate_type, vehicle_make, street_name,
     CASE WHEN regexp_full_match(trim(violation_code), '[+-]?[0-9]+')
          THEN TRY_CAST(trim(violation_code) AS INTEGER) END AS violation_code,
-    CASE WHEN regexp_full_match(issue_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
-         THEN CAST(try_strptime(issue_date, '%m/%d/%Y') AS DATE) END AS issue_date,
+    {parsed_date} AS issue_date,
     violation_time, violation_county, issuing_agency,
-    CASE WHEN regexp_full_match(substr(violation_time, 1, 2), '[0-9]{2}|[ +-][0-9]|[0-9] ')
-         THEN CAST(replace(substr(violation_time, 1, 2), ' ', '') AS INTEGER) END AS h,
-    CASE WHEN regexp_full_match(substr(violation_time, 3, 2), '[0-9]{2}|[ +-][0-9]|[0-9] ')
-         THEN CAST(replace(substr(violation_time, 3, 2), ' ', '') AS INTEGER) END AS m,
-    upper(substr(violation_time, 5, 1)) AS s
+    {lenient_time} AS time_24hr, {lenient_in_range} AS in_range
   FROM tickets
-), clocked AS (
-  SELECT *,
-    CASE WHEN length(violation_time) >= 5 AND h IS NOT NULL AND m IS NOT NULL THEN
-      CASE WHEN s = 'P' AND h <> 12 THEN h + 12 WHEN s = 'A' AND h = 12 THEN 0 ELSE h END
-    END AS hour24
-  FROM parsed
-), timed AS (
-  SELECT *,
-    CASE WHEN hour24 IS NOT NULL THEN
-      CASE WHEN hour24 < 0 THEN '-' || lpad(CAST(-hour24 AS VARCHAR), 1, '0') ELSE lpad(CAST(hour24 AS VARCHAR), 2, '0') END
-      || ':' ||
-      CASE WHEN m < 0 THEN '-' || CAST(-m AS VARCHAR) ELSE lpad(CAST(m AS VARCHAR), 2, '0') END
-      || ':00'
-    END AS time_24hr,
-    coalesce(hour24 BETWEEN 0 AND 23 AND m BETWEEN 0 AND 59, false) AS in_range
-  FROM clocked
 ), stamped AS (
   SELECT *,
     CASE WHEN issue_date IS NOT NULL AND (time_24hr IS NULL OR in_range)
          THEN strftime(issue_date, '%Y-%m-%d') || 'T' || coalesce(time_24hr, '00:00:00') || 'Z' END
       AS violation_iso_timestamp,
     CASE WHEN issue_date IS NULL AND in_range THEN time_24hr END AS hidden_time
-  FROM timed
+  FROM parsed
 ), ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY plate_id, street_name, violation_code, violation_iso_timestamp, hidden_time

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citeflow.operators.dedup import dedup_audit as _dedup_audit
-from citeflow.plans import agency, audits, calendar, jobs, reports, values
+from citeflow.plans import agency, amendments, audits, calendar, jobs, reports, values
 from citeflow.plans import offenders as offenders_plans
 from citeflow.plans.prepare import prepare_tickets
 from citeflow.session import fresh_path
@@ -285,3 +285,9 @@ def read_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.line_outcome_counts(read_csv_lines(spark, data_dir))
+
+
+# Citations and amendments.
+
+def apply_ticket_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return amendments.apply_ticket_amendments(read_tickets(spark, data_dir), read_amendments(spark, data_dir))
