@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citeflow.operators.dedup import dedup_audit as _dedup_audit
-from citeflow.plans import agency, amendments, audits, calendar, jobs, reports, values
+from citeflow.plans import agency, amendments, approx, audits, calendar, export, incremental, jobs, reports, values
 from citeflow.plans import offenders as offenders_plans
 from citeflow.plans.prepare import prepare_tickets
 from citeflow.session import fresh_path
@@ -291,3 +291,41 @@ def csv_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_ticket_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     return amendments.apply_ticket_amendments(read_tickets(spark, data_dir), read_amendments(spark, data_dir))
+
+
+# Approximate, sampled and exported reports.
+
+def approx_distinct_plates_county_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_plates_county_month(prepared(spark, data_dir))
+
+
+def approx_daily_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_count_quantiles(prepared(spark, data_dir))
+
+
+def approx_top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_streets(prepared(spark, data_dir))
+
+
+def stratified_ticket_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.stratified_ticket_sample(prepared(spark, data_dir))
+
+
+def export_prepared_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.export_by_month(spark, prepared(spark, data_dir), fresh_path(spark, "prepared-by-month"))
+
+
+# Incremental maintenance.  The runners fold deliveries in batches of one
+# load quarter; the maintainer is exact for any batching (see
+# citeflow.plans.incremental), and a run per delivery file is group="delivery".
+
+def incremental_monthly_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = incremental.maintain(spark, read_tickets(spark, data_dir), fresh_path(spark, "monthly-state"),
+                                 group="quarter", derived=("monthly_counts",))
+    return incremental.maintained_monthly_hotspots(state)
+
+
+def offenders_upsert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = incremental.maintain(spark, read_tickets(spark, data_dir), fresh_path(spark, "offender-docs"),
+                                 group="quarter", derived=("offender_documents",))
+    return incremental.published_offender_documents(state)
