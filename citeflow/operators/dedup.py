@@ -25,20 +25,22 @@ def _nulls_last(cols: Sequence[str]) -> list[Column]:
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                payload: Sequence[str] | None = None) -> DataFrame:
+                payload: Sequence[str] | None = None, extra: Sequence[Column] = ()) -> DataFrame:
     """One row per distinct ``keys``: the first by ``order_by`` ascending,
     nulls last.  ``payload`` columns (default: all others) ride along with the
-    chosen row.  Output keeps the input's column order."""
+    chosen row.  Output keeps the input's column order, followed by any
+    ``extra`` aliased aggregates."""
     keys = list(keys)
     order_by = list(order_by)
     payload = [c for c in (payload if payload is not None else df.columns)
                if c not in keys and c not in order_by]
     best = F.min(F.struct(*_nulls_last(order_by), *[F.col(c).alias(c) for c in payload])).alias("_best")
-    agg = df.groupBy(*keys).agg(best)
+    agg = df.groupBy(*keys).agg(best, *extra)
     chosen = {c: F.col(f"_best._v{i}") for i, c in enumerate(order_by)}
     chosen.update({c: F.col(f"_best.{c}") for c in payload})
     chosen.update({c: F.col(c) for c in keys})
-    return agg.select(*[chosen[c].alias(c) for c in df.columns if c in chosen])
+    extra_names = [c for c in agg.columns if c not in keys and c != "_best"]
+    return agg.select(*[chosen[c].alias(c) for c in df.columns if c in chosen], *extra_names)
 
 
 def first_by(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
