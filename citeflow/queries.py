@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citeflow.operators.dedup import dedup_audit as _dedup_audit
-from citeflow.plans import agency, amendments, approx, audits, calendar, export, incremental, jobs, reports, values
+from citeflow.plans import (
+    agency, amendments, approx, audits, calendar, clusters, export, incremental, jobs, models, reports, values,
+)
 from citeflow.plans import offenders as offenders_plans
 from citeflow.plans.prepare import prepare_tickets
 from citeflow.session import fresh_path
@@ -329,3 +331,21 @@ def offenders_upsert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     state = incremental.maintain(spark, read_tickets(spark, data_dir), fresh_path(spark, "offender-docs"),
                                  group="quarter", derived=("offender_documents",))
     return incremental.published_offender_documents(state)
+
+
+def plate_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.plate_variant_clusters(spark, offenders(spark, data_dir))
+
+
+# Models.
+
+def street_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.street_profile_clusters(prepared(spark, data_dir))
+
+
+def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_volume_forecast(prepared(spark, data_dir))
+
+
+def repeat_offender_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.repeat_offender_risk_model(offenders(spark, data_dir))
