@@ -111,12 +111,20 @@ class PreparedState:
         return sorted(latest.items())
 
     def read(self, table: str = "survivors", parts=None) -> DataFrame | None:
+        """Current rows of ``table`` (for the given parts): each run's folder
+        filtered to the parts whose latest version it holds."""
         latest = self.latest_parts(parts)
         if not latest:
             return None
-        paths = [f"{self._run_dir(run)}/{table}/part={part}" for part, run in latest]
-        df = self.spark.read.parquet(*paths)
-        return df.withColumn("part", F.regexp_extract(F.col("_metadata.file_path"), r"/part=([^/]+)/", 1))
+        by_run: dict[int, list[str]] = {}
+        for part, run in latest:
+            by_run.setdefault(run, []).append(part)
+        frames = [self.spark.read.parquet(f"{self._run_dir(run)}/{table}").where(F.col("part").isin(ps))
+                  for run, ps in sorted(by_run.items())]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     def apply(self, new_rows: DataFrame, through_loaded_at) -> list[str]:
         """One run: fold ``new_rows`` (raw delivered tickets) into the state and
@@ -136,7 +144,9 @@ class PreparedState:
         survivors.write.mode("overwrite").partitionBy("part").parquet(f"{run_dir}/survivors")
         written = self.spark.read.parquet(f"{run_dir}/survivors")
         for name in self.derived:
-            DERIVED[name](written).write.mode("overwrite").partitionBy("part").parquet(f"{run_dir}/{name}")
+            # Derived tables keep ``part`` as a column, so a run whose parts
+            # derive no rows still leaves a readable, empty table.
+            DERIVED[name](written).write.mode("overwrite").parquet(f"{run_dir}/{name}")
         commit = self.spark.createDataFrame([(run, through_loaded_at, parts)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_dir)
         self._commit_log().append((run, through_loaded_at, parts))
