@@ -28,7 +28,7 @@ EFFECT_SCHEMA = ("summons_number bigint, " + ", ".join(
       "last_amended_at timestamp_ntz")
 
 
-def amendment_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 50) -> DataFrame:
+def amendment_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 500) -> DataFrame:
     return (spark.readStream.schema(AMENDMENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
             .option("recursiveFileLookup", "true").parquet(source_dir))
 
@@ -57,7 +57,7 @@ class AmendmentMerge:
         self.orphans = UpsertTable(spark, f"{self.work}/orphans", EFFECT_SCHEMA, ["summons_number"])
         self.changes = UpsertTable(spark, f"{self.work}/changes", EFFECT_SCHEMA, ["summons_number"])
 
-    def run(self, source_dir: str, citations: DataFrame, files_per_trigger: int = 50,
+    def run(self, source_dir: str, citations: DataFrame, files_per_trigger: int = 500,
             checkpoint: str | None = None) -> None:
         known = citations.select("summons_number")
 
