@@ -88,3 +88,18 @@ def test_publish_replaces_datasets(spark):
     assert first["offenders_total_new"] == 9 and first["time_total"] == 13
     assert set(os.listdir(target)) >= set(jobs.DATASETS)
     assert read_published(spark, "hotspots_county", target).count() == 6
+
+
+def test_csv_file_end_to_end(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    header = "Plate ID,Plate Type,Vehicle Make,Street Name,Violation Code,Issue Date,Violation Time,Violation County,Issuing Agency"
+    with open(os.path.join(folder, "tickets.csv"), "w") as f:
+        f.write(header + "\n" + ROWS + "\n")
+    from citeflow.sources.csv_files import read_raw_csv, read_tickets_csv
+
+    tickets = read_tickets_csv(spark, folder)
+    assert tickets.count() == 15 and "plate_id" in tickets.columns
+    assert read_raw_csv(spark, folder).count() == 16
+    prepared = prepare_tickets(tickets)
+    assert prepared.count() == 13
+    assert counts(reports.hourly_hotspots(prepared), "hour_24")[(8,)] == 3
