@@ -25,23 +25,35 @@ def lenient_readable(raw: Column) -> Column:
     return F.coalesce(raw.rlike(_LENIENT), F.lit(False))
 
 
-def _field(raw: Column, group: int) -> Column:
-    return F.regexp_replace(F.regexp_extract(raw, _LENIENT, group), " ", "").try_cast("int")
+def _small_int(text: Column) -> Column:
+    # A space is padding: " 8" and "8 " are 8, "+8" is 8 and "-1" is -1.
+    return F.translate(text, " ", "").try_cast("int")
 
 
 def lenient_hour_minute(raw: Column) -> tuple[Column, Column]:
     """Hour (meridiem applied, unchecked) and minute of the lenient reading,
-    both null when the value is unreadable."""
-    h = _field(raw, 1)
-    suffix = F.upper(F.regexp_extract(raw, _LENIENT, 3))
+    both null when the value is unreadable.  One regular expression checks
+    the shape; the fields then sit at fixed positions."""
+    ok = lenient_readable(raw)
+    h = _small_int(F.substring(raw, 1, 2))
+    suffix = F.upper(F.substring(raw, 5, 1))
     shift = F.when((suffix == "P") & (h != 12), 12).when((suffix == "A") & (h == 12), -12).otherwise(0)
-    return h + shift, _field(raw, 2)
+    return F.when(ok, h + shift), F.when(ok, _small_int(F.substring(raw, 3, 2)))
+
+
+def two_digits(n: Column) -> Column:
+    """An integer printed with at least two digits: 5 -> 05, 111 -> 111, -1 -> -1."""
+    return F.when(n.between(0, 9), F.concat(F.lit("0"), n.cast("string"))).otherwise(n.cast("string"))
+
+
+def clock_text(hour: Column, minute: Column) -> Column:
+    return F.concat(two_digits(hour), F.lit(":"), two_digits(minute), F.lit(":00"))
 
 
 def lenient_time_24h(raw: Column) -> Column:
     """``HH:mm:00`` text of the lenient reading, or null when unreadable."""
     hour, minute = lenient_hour_minute(raw)
-    return F.when(lenient_readable(raw), F.format_string("%02d:%02d:00", hour, minute))
+    return clock_text(hour, minute)
 
 
 def lenient_in_range(raw: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeflow.functions.clock import lenient_time_24h, time_text_in_range
+from citeflow.functions.clock import clock_text, lenient_hour_minute, time_text_in_range
 from citeflow.functions.codes import code_as_int
 from citeflow.functions.county import normalize_county
 from citeflow.functions.dates import iso_text_to_timestamp, iso_timestamp_text, parse_issue_date
@@ -38,15 +38,18 @@ def hidden_time(issue_date: Column, time_24hr: Column) -> Column:
 def parse_tickets(tickets: DataFrame) -> DataFrame:
     """Per raw row: typed code, parsed date, lenient clock, timestamp text and
     the hidden identity key.  No rows are removed."""
-    code = code_as_int(F.col("violation_code"))
-    date = parse_issue_date(F.col("issue_date"))
-    t24 = lenient_time_24h(F.col("violation_time"))
-    parsed = tickets.withColumns({"violation_code": code, "issue_date": date}).withColumn("time_24hr", t24)
-    return parsed.withColumns({
-        "violation_iso_timestamp": iso_timestamp_text(
-            F.col("issue_date"), F.col("time_24hr"), time_text_in_range(F.col("time_24hr"))),
-        "hidden_time": hidden_time(F.col("issue_date"), F.col("time_24hr")),
+    hour, minute = lenient_hour_minute(F.col("violation_time"))
+    staged = tickets.withColumns({
+        "violation_code": code_as_int(F.col("violation_code")),
+        "issue_date": parse_issue_date(F.col("issue_date")),
+        "_h": hour, "_m": minute,
     })
+    in_range = F.coalesce(F.col("_h").between(0, 23) & F.col("_m").between(0, 59), F.lit(False))
+    staged = staged.withColumns({"time_24hr": clock_text(F.col("_h"), F.col("_m")), "_ok": in_range})
+    return staged.withColumns({
+        "violation_iso_timestamp": iso_timestamp_text(F.col("issue_date"), F.col("time_24hr"), F.col("_ok")),
+        "hidden_time": F.when(F.col("issue_date").isNull() & F.col("_ok"), F.col("time_24hr")),
+    }).drop("_h", "_m", "_ok")
 
 
 def prepare_tickets(tickets: DataFrame) -> DataFrame:
