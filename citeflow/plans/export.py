@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def export_by_month(spark: SparkSession, prepared: DataFrame, target: str) -> DataFrame:
+def export_by_month(spark: SparkSession, prepared: DataFrame, target: str, files_per_month: int = 16,
+                    max_rows_per_file: int = 5_000_000) -> DataFrame:
     """Write every prepared row to ``target`` partitioned by issue year and
     month (undated rows form the null partition), replacing only the
     partitions this write produces.  Returns rows per written partition, read
-    back from the folder."""
+    back from the folder.
+
+    Rows are shuffled by (year, month, salt) with ``files_per_month`` salt
+    values, so one month is written by several tasks instead of one, and no
+    file exceeds ``max_rows_per_file`` rows."""
     x = prepared.withColumns({"year": F.year("issue_date"), "month": F.month("issue_date")})
-    x = x.repartition("year", "month")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in prepared.columns]), F.lit(files_per_month))
+    x = x.repartition("year", "month", salt)
     (x.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(target))
+     .option("maxRecordsPerFile", max_rows_per_file).partitionBy("year", "month").parquet(target))
     written = x.select("year", "month").distinct()
     back = spark.read.parquet(target)
     counts = back.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
