@@ -5,12 +5,13 @@ an explicit ordering with nulls last.  Both of its plans have a map-side step
 that reduces a key to one row per input partition before the shuffle, so a
 key holding a third of all rows never lands whole in one task:
 
-* batch input: ``row_number() == 1`` over a window by key; Spark plans a
-  partial ``WindowGroupLimit`` below the exchange (about twice as fast here
-  as the aggregate, which must sort-aggregate its struct buffer);
-* streaming input, or when extra aggregates are asked for:
-  ``min(struct(...))`` per key, whose partial aggregate plays the same role
-  and which streaming state can hold.
+* ``method="aggregate"`` (the default): ``min(struct(...))`` per key, whose
+  partial aggregate does the reduction.  When a consumer needs only key
+  columns, column pruning turns it into a hash distinct on the keys, which
+  is much cheaper; it is also the only form streaming state can hold.
+* ``method="window"``: ``row_number() == 1`` over a window by key; Spark plans
+  a partial ``WindowGroupLimit`` below the exchange.  It avoids sorting a
+  struct buffer when every column is consumed, but cannot be pruned.
 """
 
 from __future__ import annotations
@@ -30,14 +31,15 @@ def _nulls_last(cols: Sequence[str]) -> list[Column]:
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                payload: Sequence[str] | None = None, extra: Sequence[Column] = ()) -> DataFrame:
+                payload: Sequence[str] | None = None, extra: Sequence[Column] = (),
+                method: str = "aggregate") -> DataFrame:
     """One row per distinct ``keys``: the first by ``order_by`` ascending,
     nulls last.  ``payload`` columns (default: all others) ride along with the
     chosen row.  Output keeps the input's column order, followed by any
     ``extra`` aliased aggregates."""
     keys = list(keys)
     order_by = list(order_by)
-    if not extra and not df.isStreaming:
+    if method == "window" and not extra and not df.isStreaming:
         w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
         return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     payload = [c for c in (payload if payload is not None else df.columns)

@@ -41,7 +41,12 @@ def test_scan_prunes_columns_and_pushes_plate_filter(spark, sf0001):
 def test_dedup_has_map_side_reduction(spark, sf0001):
     text = plan_text(q.prepared_tickets(spark, sf0001))
     before_exchange = text.split("Exchange")[1]
-    assert "WindowGroupLimit" in before_exchange
+    assert "partial_min" in before_exchange
+    from citeflow.operators.dedup import deduplicate
+    from citeflow.plans.prepare import IDENTITY, SURVIVOR_ORDER, parse_tickets
+
+    windowed = deduplicate(parse_tickets(read_tickets(spark, sf0001)), IDENTITY, SURVIVOR_ORDER, method="window")
+    assert "WindowGroupLimit" in plan_text(windowed).split("Exchange")[1]
 
 
 def test_report_sums(spark, sf001):
