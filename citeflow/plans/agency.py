@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeflow.functions.clock import strict_hour_24
 from citeflow.operators.aggregates import count_by
 from citeflow.operators.joins import with_agency_name
 from citeflow.plans.prepare import with_county
@@ -59,3 +60,15 @@ def agency_county_cube(prepared: DataFrame) -> DataFrame:
         F.grouping("issuing_agency").alias("_ga"), F.grouping("county_normalized").alias("_gc"))
     return c.select("issuing_agency", "county_normalized", (F.col("_ga") == 1).alias("agency_total"),
                     (F.col("_gc") == 1).alias("county_total"), "count")
+
+
+def agency_hourly_profile(prepared: DataFrame) -> DataFrame:
+    """Tickets per agency and strict hour of day (-1 for unreadable clocks),
+    with the hour's share of the agency's tickets, to compare shift patterns.
+    The share window runs over the aggregated table (at most 25 rows per
+    agency)."""
+    x = prepared.where(F.col("issuing_agency").isNotNull()).select(
+        "issuing_agency", strict_hour_24(F.col("violation_time")).alias("hour_24"))
+    counts = count_by(x, ["issuing_agency", "hour_24"], "tickets")
+    return counts.withColumn("share_of_agency",
+                             F.col("tickets") / F.sum("tickets").over(Window.partitionBy("issuing_agency")))

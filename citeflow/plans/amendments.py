@@ -73,3 +73,11 @@ def apply_effects(citations: DataFrame, effects: DataFrame) -> DataFrame:
 
 def apply_ticket_amendments(tickets: DataFrame, amendments: DataFrame) -> DataFrame:
     return apply_effects(distinct_citations(tickets), amendment_effects(amendments))
+
+
+def amended_street_hotspots(tickets: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Citations per street after amendments: voided citations removed and
+    corrected street names applied, busiest first."""
+    state = apply_ticket_amendments(tickets, amendments).where(~F.col("is_voided"))
+    counts = state.groupBy("street_name").agg(F.count(F.lit(1)).alias("count"))
+    return counts.orderBy(F.col("count").desc(), F.col("street_name").asc_nulls_first())

@@ -349,3 +349,11 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_offender_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.repeat_offender_risk_model(offenders(spark, data_dir))
+
+
+def agency_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agency.agency_hourly_profile(prepared(spark, data_dir))
+
+
+def amended_street_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return amendments.amended_street_hotspots(read_tickets(spark, data_dir), read_amendments(spark, data_dir))
