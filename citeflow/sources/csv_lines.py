@@ -46,15 +46,18 @@ def _strip_cr(line: Column) -> Column:
 
 def split_fields(line: Column, pattern: str = FIELDS) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(pattern), 1)
-    return F.transform(raw, lambda x: _unquote_lambda(x))
-
-
-def _unquote_lambda(x: Column) -> Column:
-    closed = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-    inner = (F.when(closed, F.substring(x, 2, 1 << 30).substr(F.lit(1), F.length(x) - 2))
-             .when(x.startswith('"'), F.substring(x, 2, 1 << 30))
-             .otherwise(x))
-    text = F.regexp_replace(inner, '""', '"')
+    return F.transform(raw, unquote_field)
+
+
+def unquote_field(field: Column) -> Column:
+    """A quoted field without its quotes and with ``""`` read as one quote (an
+    unclosed one runs to the end); a plain field as it is; empty text is a
+    missing value."""
+    closed = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
+    unclosed = F.regexp_extract(field, r'(?s)^"(.*)$', 1)
+    text = (F.when(field.rlike(r'(?s)^".*"$'), F.regexp_replace(closed, '""', '"'))
+            .when(field.startswith('"'), F.regexp_replace(unclosed, '""', '"'))
+            .otherwise(field))
     return F.when(text != "", text)
 
 
