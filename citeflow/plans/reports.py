@@ -17,11 +17,15 @@ OFFENDER_COLUMNS = ("plate_id", "street_name", "violation_code", "plate_type", "
 TIMELINE_COLUMNS = ("plate_id", "street_name", "violation_code", "violation_iso_timestamp")
 
 
+def project_tickets(df: DataFrame, columns, code_as_string: bool = False) -> DataFrame:
+    """Select the output columns, optionally with the violation code as text."""
+    return df.select(*[F.col(c).cast("string").alias(c) if (c == "violation_code" and code_as_string) else F.col(c)
+                       for c in columns])
+
+
 def offender_tickets(prepared: DataFrame) -> DataFrame:
     """Every prepared ticket with a usable plate; the code as decimal text."""
-    return usable_plates(prepared).select(
-        *[F.col(c).cast("string").alias(c) if c == "violation_code" else F.col(c) for c in OFFENDER_COLUMNS]
-    )
+    return project_tickets(usable_plates(prepared), OFFENDER_COLUMNS, code_as_string=True)
 
 
 def repeat_offenders(offenders: DataFrame, minimum: int = 5) -> DataFrame:
@@ -36,7 +40,7 @@ def plate_ticket_counts(offenders: DataFrame) -> DataFrame:
 
 
 def ticket_timeline(prepared: DataFrame) -> DataFrame:
-    return prepared.select(*TIMELINE_COLUMNS)
+    return project_tickets(prepared, TIMELINE_COLUMNS)
 
 
 def street_hotspots(prepared: DataFrame) -> DataFrame:

@@ -57,3 +57,20 @@ def test_dates_codes_and_counties(spark):
     assert [tuple(r) for r in out] == [
         ("2014-03-05", 7, "MANHATTAN"), (None, None, "OTHER"), (None, 21, "OTHER"),
         (None, None, "BROOKLYN"), (None, -4, "OTHER"), ("2015-12-31", 9, "RICHMOND")]
+
+
+def test_frame_steps_follow_the_truth_table(spark):
+    from citeflow.functions.frames import (
+        with_calendar, with_clock_label, with_clock_parts, with_hour_bucket, with_issue_date, with_time_24hr,
+        with_timestamp)
+
+    df = spark.createDataFrame([("03/05/2014", c[0]) for c in CLOCKS], "issue_date string, violation_time string")
+    out = (df.transform(with_issue_date).transform(with_time_24hr).transform(with_timestamp)
+           .transform(with_calendar).transform(with_clock_parts).transform(with_hour_bucket)
+           .transform(with_clock_label)).collect()
+    got = {r.violation_time: (r.time_24hr, r.violation_iso_timestamp, r.hour_24, r.violation_time_24) for r in out}
+    for raw, *expected in CLOCKS:
+        assert got[raw] == tuple(expected), raw
+    assert {r.date_str for r in out} == {"2014-3-5"}
+    invalid = [r for r in out if r.hour_24 == -1 and r.violation_time == "0830X"][0]
+    assert invalid.valid_time == "" and invalid.hour is None
