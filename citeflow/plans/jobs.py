@@ -36,12 +36,15 @@ def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def staged_prepared(spark: SparkSession, tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The prepared tickets, staged once, and the dedup audit row."""
+def staged_prepared(spark: SparkSession, tickets: DataFrame, verbose: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The prepared tickets, staged once, and the dedup audit row (printed
+    when ``verbose``)."""
     prepared = stage(spark, prepare_tickets(tickets), "prepared")
     audit = dedup_audit(tickets, prepared)
     row = audit.first()
     log.info("deduplication: %s rows before, %s after, %s dropped", *row)
+    if verbose:
+        print(f"deduplication: {row[0]} rows before, {row[1]} after, {row[2]} dropped")
     return prepared, audit
 
 
@@ -89,10 +92,12 @@ def timeline_job(spark: SparkSession, tickets: DataFrame, target: str) -> DataFr
     return read_published(spark, "time_total", target)
 
 
-def hotspots_job(spark: SparkSession, tickets: DataFrame, target: str, preview: int = 10) -> DataFrame:
-    """Publish street, county, monthly and hourly hotspots; return one row per
-    dataset with its row count and the sum of its counts."""
-    prepared, _ = staged_prepared(spark, tickets)
+def hotspots_job(spark: SparkSession, tickets: DataFrame, target: str, preview: int = 10,
+                 verbose: bool = True) -> DataFrame:
+    """Publish street, county, monthly and hourly hotspots; show the first
+    ``preview`` rows of each and return one row per dataset with its row count
+    and the sum of its counts."""
+    prepared, _ = staged_prepared(spark, tickets, verbose)
     outputs = {
         "hotspots_street": reports.street_hotspots(prepared),
         "hotspots_county": reports.county_hotspots(prepared),
@@ -103,7 +108,9 @@ def hotspots_job(spark: SparkSession, tickets: DataFrame, target: str, preview:
     for name, df in outputs.items():
         publish(df, name, target)
         written = read_published(spark, name, target)
-        log.info("%s top rows: %s", name, [r.asDict() for r in df.take(preview)])
+        if verbose:
+            print(name)
+            df.show(preview, truncate=False)
         summaries.append(written.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows_written"),
                                      F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_count")))
     out = summaries[0]
@@ -113,11 +120,13 @@ def hotspots_job(spark: SparkSession, tickets: DataFrame, target: str, preview:
 
 
 def agency_job(spark: SparkSession, tickets: DataFrame, lookup: DataFrame, target: str,
-               preview: int = 20) -> DataFrame:
-    prepared, _ = staged_prepared(spark, tickets)
+               preview: int = 20, verbose: bool = True) -> DataFrame:
+    """Publish each agency's daily statistics and its tickets per county; show
+    the ``preview`` largest agency and county combinations."""
+    prepared, _ = staged_prepared(spark, tickets, verbose)
     publish(reports.agency_daily_stats(prepared, lookup), "agency_daily_stats", target)
     counts = reports.agency_county_counts(prepared, lookup)
     publish(counts, "violations_agency_county", target)
-    top = reports.top_agency_county(prepared, lookup, preview)
-    log.info("top agency and county combinations: %s", [r.asDict() for r in top.collect()])
+    if verbose:
+        reports.top_agency_county(prepared, lookup, preview).show(preview, truncate=False)
     return read_published(spark, "agency_daily_stats", target)
