@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the plans in this package.  Adaptive execution
 # coalesces small shuffle partitions, converts joins to broadcast joins when
@@ -67,3 +67,25 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared work folder."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` to the shared work folder and reads it back.
+
+    This cuts the lineage (a lost executor rereads files instead of repeating
+    the work), fixes values that depend on row order, and gives later joins a
+    plain shuffle on that side, which adaptive execution can split when one
+    key is very frequent.
+    """
+    return stage_at(spark, df, fresh_path(spark, label))
+
+
+def stage_at(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Removes a table that this run wrote under ``fresh_path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
