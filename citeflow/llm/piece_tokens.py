@@ -86,9 +86,9 @@ class ChunkTable:
         return np.insert(ids, text_ends, self.model.eos_id()), np.diff(text_ends, prepend=0) + 1
 
 
-def encode_texts(spark: SparkSession, docs: DataFrame, model_path: str, id: str = "doc_id",
+def encode_texts(spark: SparkSession, docs: DataFrame, model_path: str, keep: tuple[str, ...] = ("doc_id",),
                  text: str = "text") -> DataFrame:
-    """(id, ids): the token ids of each text, an end id last."""
+    """The columns ``keep`` and ``ids``, the token ids of each text, an end id last."""
     with open(model_path, "rb") as f:
         proto = f.read()
     check_model(sentencepiece.SentencePieceProcessor(model_proto=proto))
@@ -99,11 +99,12 @@ def encode_texts(spark: SparkSession, docs: DataFrame, model_path: str, id: str
         for batch in small_slices(batches, "text"):
             ids, sizes = table.encode(batch.column("text").to_pylist())
             offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(offsets, pa.array(ids))],
-                                             ["id", "ids"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.ListArray.from_arrays(offsets, pa.array(ids))], [*keep, "ids"])
 
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>")
+    rows = docs.select(*keep, F.col(text).alias("text"))
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema[:-1])
+    return rows.mapInArrow(encode, f"{kept}ids array<int>")
 
 
 def decode_ids(spark: SparkSession, encoded: DataFrame, model_path: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.llm import (lm_scoring, mixing, piece_tokens, quality_rules, secret_scan, sharding, simhash,
+from citeflow.llm import (embedding_dedup, lm_scoring, mixing, piece_tokens, quality_rules, secret_scan, sharding, simhash,
                           substring_dedup, url_filter)
 
 
@@ -33,7 +33,7 @@ def piece_token_digests(spark: SparkSession, data_dir: str, model_path: str | No
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = piece_tokens.encode_texts(spark, _table(spark, data_dir, "documents"), model_path)
     return piece_tokens.decode_ids(spark, encoded, model_path).select(
-        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -90,3 +90,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.judge_documents(spark, _table(spark, data_dir, "documents"))
     return judged.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "distance")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding; the first of each group is kept."""
+    found = embedding_dedup.similar_vectors(spark, _table(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))

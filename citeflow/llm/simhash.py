@@ -61,15 +61,17 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, fingerprint) of every text; the fingerprint's 64 bits as a long."""
+    """(id, key, fingerprint) of every text; ``key`` is the hash of the text as it
+    stands, ``fingerprint`` holds its 64 bits as a long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "text"):
             found = np.array([_fingerprint(t, shingle_words) for t in text_bytes(batch.column("text"))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found.view(np.int64))], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), pa.array(found.view(np.int64))],
+                                             ["id", "key", "fingerprint"])
 
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, "id long, fingerprint long")
+    rows = docs.select(F.col(id).cast("long").alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    return rows.mapInArrow(run, "id long, key long, fingerprint long")
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +112,8 @@ def linked_fingerprints(spark: SparkSession, prints: DataFrame) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """(id, fingerprint, component): every row's group, named by its smallest id."""
+    """(id, key, fingerprint, group, component) of every row: ``group`` is the same
+    for linked texts, ``component`` the smallest id in the group."""
     rows = stage(spark, fingerprints(docs, shingle_words, id, text), "simhash")
     prints = stage(spark, rows.groupBy("fingerprint").agg(F.min("id").alias("least")), "simhash-distinct")
     groups = connected_components(spark, linked_fingerprints(spark, prints))
@@ -118,5 +121,6 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3
         "component", F.coalesce("component", "fingerprint"))
     joined = stage(spark, joined, "simhash-groups")
     least = joined.groupBy("component").agg(F.min("least").alias("first"))
-    names = stage(spark, joined.join(least, on="component").select("fingerprint", "first"), "simhash-names")
-    return rows.join(names, on="fingerprint").select("id", "fingerprint", F.col("first").alias("component"))
+    names = stage(spark, joined.join(least, on="component").select(
+        "fingerprint", F.col("component").alias("group"), F.col("first").alias("component")), "simhash-names")
+    return rows.join(names, on="fingerprint").select("id", "key", "fingerprint", "group", "component")
