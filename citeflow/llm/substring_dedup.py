@@ -11,11 +11,12 @@ size; where a document's own blocks meet it, only those that other documents
 have at a block's place too count as hits.  Windows around a hit are then
 grouped by their hash, which finds the first document of each exactly, and
 neighbouring windows join into maximal repeats.  A fuller filter lets more
-windows through to that step but never changes the result.
+windows through to that step but never changes the result.  Only documents that
+lose words are moved to where their windows are; a second filter tells which.
 
 A null text has no words.  A row without an id comes after all others.  Rows
 with the same id don't count as earlier than one another.  Windows are compared
-by two independent hashes of 64 bits.
+by hashes of 64 bits.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ from citeflow.llm.words import mix, small_slices, text_bytes, word_hashes
 from citeflow.session import stage
 
 FILTER_BITS = 1 << 28
+LOSING_BITS = 1 << 26
 LAST = (1 << 63) - 1
 _ROOT = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ROOT, -1, 1 << 64)
@@ -74,7 +77,7 @@ def _twice(blocks: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(spark: SparkSession, rows: DataFrame, window: int, filter_bits: int) -> DataFrame:
-    """(window, check, id, key, start) of all windows that may occur elsewhere, for ``rows`` (id, key, text)."""
+    """(window, id, key, start) of all windows that may occur elsewhere, for ``rows`` (id, key, text)."""
     half = window // 2
     blocks = rows.select("text").mapInArrow(_blocks(half), "block long, n long").groupBy("block").agg(
         (F.sum("n") > 1).alias("twice")).withColumn("segment", F.pmod(F.col("block"), F.lit(SEGMENTS)))
@@ -102,28 +105,39 @@ def repeated_windows(spark: SparkSession, rows: DataFrame, window: int, filter_b
                 starts = np.flatnonzero(hits[window - half + 1:][:len(words) - window + 1] > hits[:len(words) - window + 1])
                 if len(starts):
                     whole = rolling(words, window)[starts]
-                    other = rolling(mix(words), window)[starts]
-                    found.append((mix(whole), mix(other), np.full(len(starts), row), starts))
+                    found.append((mix(whole), np.full(len(starts), row), starts))
             if found:
-                whole, other, row, starts = map(np.concatenate, zip(*found))
+                whole, row, starts = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(whole.view(np.int64)), pa.array(other.view(np.int64)), batch.column("id").take(pa.array(row)),
+                    [pa.array(whole.view(np.int64)), batch.column("id").take(pa.array(row)),
                      batch.column("key").take(pa.array(row)), pa.array(starts.astype(np.int32))],
-                    ["window", "check", "id", "key", "start"])
+                    ["window", "id", "key", "start"])
 
-    return rows.mapInArrow(run, "window long, check long, id long, key long, start int")
+    return rows.mapInArrow(run, "window long, id long, key int, start int")
+
+
+def _row_hash(id, key) -> np.ndarray:
+    return mix(mix(id.to_numpy().view(np.uint64)) + key.to_numpy().astype(np.int64).view(np.uint64))
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 50, id: str = "doc_id", text: str = "text",
                    filter_bits: int = FILTER_BITS) -> DataFrame:
     """(id, n_words, n_removed, kept): each text's words that stay, joined by single spaces."""
-    rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(LAST)).alias("id"), F.xxhash64(text).alias("key"),
+    rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(LAST)).alias("id"), F.hash(text).alias("key"),
                        F.col(text).alias("text"))
     windows = stage(spark, repeated_windows(spark, rows, window, filter_bits), "repeat-windows")
-    first = windows.groupBy("window", "check").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
-        "first < last").drop("last")
-    starts = (windows.join(first, on=["window", "check"]).where("first < id").groupBy("id", "key")
-              .agg(F.collect_set("start").alias("starts")))
+    first = windows.groupBy("window").agg(F.min("id").alias("first"))
+    starts = stage(spark, windows.join(first, on="window").where("first < id").groupBy("id", "key")
+                   .agg(F.collect_set("start").alias("starts")), "repeat-starts")
+    segment = F.pmod(F.col("id"), F.lit(SEGMENTS)).alias("segment")
+    losing = spark.sparkContext.broadcast(collect_filter(
+        starts.select(segment, "id", "key"), LOSING_BITS, lambda part: _row_hash(part["id"], part["key"])))
+
+    @F.pandas_udf("boolean")
+    def may_lose(id: pd.Series, key: pd.Series) -> pd.Series:
+        out = np.zeros(len(id), bool)
+        out[held(losing.value, id.to_numpy() % SEGMENTS, _row_hash(id, key))] = True
+        return pd.Series(out)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "text"):
@@ -141,6 +155,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 50, id: s
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                 ["id", "n_words", "n_removed", "kept"])
 
-    return (rows.join(starts, on=["id", "key"], how="left").select("id", "text", "starts")
-            .mapInArrow(cut, "id long, n_words long, n_removed long, kept string")
-            .withColumn("id", F.when(F.col("id") != LAST, F.col("id"))))
+    moved = rows.where(may_lose("id", "key")).join(starts, on=["id", "key"], how="left").select("id", "text", "starts")
+    whole = rows.where(~may_lose("id", "key")).select("id", "text", F.lit(None).cast("array<int>").alias("starts"))
+    schema = "id long, n_words long, n_removed long, kept string"
+    return moved.mapInArrow(cut, schema).unionByName(whole.mapInArrow(cut, schema)).withColumn(
+        "id", F.when(F.col("id") != LAST, F.col("id")))
