@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from citeflow.llm.words import small_slices
 
 MARKER = "▁"
-TABLE_CHUNKS = 1_000_000
+TABLE_CHUNKS = 700_000
 #: A run of markers and what follows up to the next one.
 CHUNK = re.compile(r" +[^ ]*")
 
@@ -69,7 +69,7 @@ class ChunkTable:
         for text in texts:
             if not text:
                 found = []
-            elif "  " in text or MARKER in text:
+            elif text[0] == " " or "  " in text or MARKER in text:  # markers in a row
                 found = [c[1:] for c in CHUNK.findall(" " + text.replace(MARKER, " "))]
             else:
                 found = text.split(" ")
