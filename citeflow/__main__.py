@@ -1,7 +1,7 @@
 """Command line: publish the report datasets from a CSV or Parquet citation source.
 
     python -m citeflow --tickets PATH [--csv] [--agency-codes PATH] --target DIR
-                       [--datasets NAME,...] [--format parquet|json|csv]
+                       [--datasets NAME,...] [--format parquet|json|csv|...] [--option KEY=VALUE ...]
 
 Prints one line per dataset with the number of rows written.
 """
@@ -24,12 +24,14 @@ def main(argv=None) -> None:
     ap.add_argument("--target", required=True)
     ap.add_argument("--datasets", default=",".join(DATASETS))
     ap.add_argument("--format", default="parquet")
+    ap.add_argument("--option", action="append", default=[], help="KEY=VALUE for the writer, such as a search index's address")
     ap.add_argument("--cores", default="*")
     args = ap.parse_args(argv)
     spark = local_session(args.cores)
     tickets = read_tickets_csv(spark, args.tickets) if args.csv else spark.read.parquet(args.tickets)
     lookup = spark.read.parquet(args.agency_codes) if args.agency_codes else agency_lookup(spark)
-    result = publish_reports(spark, tickets, lookup, args.target, args.datasets.split(","), args.format)
+    result = publish_reports(spark, tickets, lookup, args.target, args.datasets.split(","), args.format,
+                             dict(o.split("=", 1) for o in args.option))
     for row in result.collect():
         print(f"{row.dataset}\t{row.rows_written}")
 

@@ -44,4 +44,10 @@ def iso_timestamp_text(date: Column, time_24h: Column, time_ok: Column) -> Colum
 def iso_text_to_timestamp(text: Column) -> Column:
     """Read an ISO text produced by :func:`iso_timestamp_text` as a zone-less
     timestamp."""
-    return F.try_to_timestamp(F.regexp_replace(text, "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz")
+    return F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz")
+
+
+def start_of_hour(time: Column) -> Column:
+    """The full hour of a zone-less timestamp, untouched by daylight-saving rules."""
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), zero, zero)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeflow.session import stage
+
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per key, null being a group of its own."""
@@ -25,13 +27,15 @@ def keep_frequent(df: DataFrame, key: str, minimum: int, count_col: str) -> Data
     """Every row of ``df`` whose ``key`` occurs at least ``minimum`` times,
     with that number of occurrences appended.
 
-    The counts are a partial/final aggregate (skew-safe).  The join back is an
-    equi-join on the key; adaptive execution turns it into a broadcast join
-    when the thresholded counts prove small at run time, and otherwise splits
-    the skewed partition of a hot key across tasks.
+    The rows and the counts are written to the shared work folder first.  So
+    the rows are worked out once, and both sides of the join are plain
+    shuffles: adaptive execution can split the partition of a hot key, which
+    it can't where an aggregate stands between the shuffle and the join.
     """
-    counts = at_least(count_by(df, [key], count_col), count_col, minimum)
-    return df.join(counts, on=key, how="inner")
+    spark = df.sparkSession
+    rows = stage(spark, df, "frequent-rows")
+    counts = stage(spark, at_least(count_by(rows, [key], count_col), count_col, minimum), "frequent-keys")
+    return rows.join(counts, on=key, how="inner")
 
 
 def daily_counts(df: DataFrame, key: str, day: str = "issue_date") -> DataFrame:

@@ -1,25 +1,15 @@
-"""Dimension joins with a checked broadcast."""
+"""Dimension joins.
+
+None is marked for broadcast: Spark broadcasts a side whose size in bytes is
+under its threshold, as planned or as found at run time, and shuffles others.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that is ever sent to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only after counting it.
-
-    The count reads the dimension once; a dimension that is too large is
-    returned unmarked and Spark plans a shuffle join instead."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
 
 
 def with_agency_name(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left join of the agency name by exact code; unknown codes keep their
     rows with a null name."""
-    names = broadcast_if_small(lookup.select("issuing_agency", "agency_name"))
-    return df.join(names, on="issuing_agency", how="left")
+    return df.join(lookup.select("issuing_agency", "agency_name"), on="issuing_agency", how="left")

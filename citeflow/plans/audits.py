@@ -15,7 +15,6 @@ from citeflow.functions.clock import lenient_hour_minute, lenient_time_24h, stri
 from citeflow.functions.dates import FISCAL_YEAR_END, FISCAL_YEAR_START, parse_issue_date
 from citeflow.functions.text import canonical_text, is_blank
 from citeflow.operators.aggregates import count_by
-from citeflow.operators.joins import broadcast_if_small
 from citeflow.plans.prepare import IDENTITY, PLACEHOLDER_PLATES, parse_tickets
 
 
@@ -167,7 +166,7 @@ def registration_state_counts(tickets: DataFrame, placeholders=PLACEHOLDER_PLATE
 def unknown_agency_codes(tickets: DataFrame, lookup: DataFrame) -> DataFrame:
     per_code = tickets.where(F.col("issuing_agency").isNotNull()).groupBy("issuing_agency").agg(
         F.count(F.lit(1)).alias("tickets"), F.count_distinct("source_file").alias("files"))
-    known = broadcast_if_small(lookup.select("issuing_agency"))
+    known = lookup.select("issuing_agency")
     return per_code.join(known, on="issuing_agency", how="left_anti")
 
 

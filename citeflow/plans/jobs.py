@@ -10,6 +10,8 @@ own partitions of the output being written.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from citeflow.operators.dedup import dedup_audit
 from citeflow.plans import reports
 from citeflow.plans.prepare import prepare_tickets
-from citeflow.session import fresh_path
+from citeflow.session import fresh_path, remove_staged, stage_at
 from citeflow.sinks.publish import publish, read_published
 
 log = logging.getLogger(__name__)
@@ -29,23 +31,20 @@ DATASETS = (
 )
 
 
-def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh folder of the shared work folder and read it back."""
-    path = fresh_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
-def staged_prepared(spark: SparkSession, tickets: DataFrame, verbose: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The prepared tickets, staged once, and the dedup audit row (printed
-    when ``verbose``)."""
-    prepared = stage(spark, prepare_tickets(tickets), "prepared")
-    audit = dedup_audit(tickets, prepared)
-    row = audit.first()
+@contextmanager
+def staged_prepared(spark: SparkSession, tickets: DataFrame, verbose: bool = True) -> Iterator[DataFrame]:
+    """The prepared tickets, staged for the time of a job; reports what
+    deduplication dropped."""
+    path = fresh_path(spark, "prepared")
+    prepared = stage_at(spark, prepare_tickets(tickets), path)
+    row = dedup_audit(tickets, prepared).first()
     log.info("deduplication: %s rows before, %s after, %s dropped", *row)
     if verbose:
         print(f"deduplication: {row[0]} rows before, {row[1]} after, {row[2]} dropped")
-    return prepared, audit
+    try:
+        yield prepared
+    finally:
+        remove_staged(spark, path)
 
 
 def _build(name: str, prepared: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -67,28 +66,25 @@ def _build(name: str, prepared: DataFrame, lookup: DataFrame) -> DataFrame:
 def publish_reports(spark: SparkSession, tickets: DataFrame, lookup: DataFrame, target: str,
                     datasets=DATASETS, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Prepare once and publish the chosen datasets; one row per dataset with
-    the number of rows written (counted from the published data)."""
-    prepared, _ = staged_prepared(spark, tickets)
-    rows = []
-    for name in datasets:
-        publish(_build(name, prepared, lookup), name, target, fmt, options)
-        rows.append((name, read_published(spark, name, target, fmt).count()))
+    the number of rows written."""
+    with staged_prepared(spark, tickets) as prepared:
+        rows = [(name, publish(_build(name, prepared, lookup), name, target, fmt, options)) for name in datasets]
     return spark.createDataFrame(rows, "dataset string, rows_written bigint")
 
 
 def offenders_job(spark: SparkSession, tickets: DataFrame, target: str, minimum: int = 5) -> DataFrame:
     """Publish all usable-plate tickets and the repeat-offender tickets; return
     the published repeat-offender rows."""
-    prepared, _ = staged_prepared(spark, tickets)
-    offenders = reports.offender_tickets(prepared)
-    publish(offenders, "offenders_total_new", target)
-    publish(reports.repeat_offenders(offenders, minimum), "offenders_repeated_new", target)
+    with staged_prepared(spark, tickets) as prepared:
+        offenders = reports.offender_tickets(prepared)
+        publish(offenders, "offenders_total_new", target)
+        publish(reports.repeat_offenders(offenders, minimum), "offenders_repeated_new", target)
     return read_published(spark, "offenders_repeated_new", target)
 
 
 def timeline_job(spark: SparkSession, tickets: DataFrame, target: str) -> DataFrame:
-    prepared, _ = staged_prepared(spark, tickets)
-    publish(reports.ticket_timeline(prepared), "time_total", target)
+    with staged_prepared(spark, tickets) as prepared:
+        publish(reports.ticket_timeline(prepared), "time_total", target)
     return read_published(spark, "time_total", target)
 
 
@@ -97,22 +93,22 @@ def hotspots_job(spark: SparkSession, tickets: DataFrame, target: str, preview:
     """Publish street, county, monthly and hourly hotspots; show the first
     ``preview`` rows of each and return one row per dataset with its row count
     and the sum of its counts."""
-    prepared, _ = staged_prepared(spark, tickets, verbose)
-    outputs = {
-        "hotspots_street": reports.street_hotspots(prepared),
-        "hotspots_county": reports.county_hotspots(prepared),
-        "hotspots_monthly": reports.monthly_hotspots(prepared),
-        "hotspots_hourly": reports.hourly_hotspots(prepared),
-    }
-    summaries = []
-    for name, df in outputs.items():
-        publish(df, name, target)
-        written = read_published(spark, name, target)
-        if verbose:
-            print(name)
-            df.show(preview, truncate=False)
-        summaries.append(written.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows_written"),
-                                     F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_count")))
+    with staged_prepared(spark, tickets, verbose) as prepared:
+        outputs = {
+            "hotspots_street": reports.street_hotspots(prepared),
+            "hotspots_county": reports.county_hotspots(prepared),
+            "hotspots_monthly": reports.monthly_hotspots(prepared),
+            "hotspots_hourly": reports.hourly_hotspots(prepared),
+        }
+        summaries = []
+        for name, df in outputs.items():
+            publish(df, name, target)
+            written = read_published(spark, name, target)
+            if verbose:
+                print(name)
+                df.show(preview, truncate=False)
+            summaries.append(written.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows_written"),
+                                         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_count")))
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
@@ -123,10 +119,10 @@ def agency_job(spark: SparkSession, tickets: DataFrame, lookup: DataFrame, targe
                preview: int = 20, verbose: bool = True) -> DataFrame:
     """Publish each agency's daily statistics and its tickets per county; show
     the ``preview`` largest agency and county combinations."""
-    prepared, _ = staged_prepared(spark, tickets, verbose)
-    publish(reports.agency_daily_stats(prepared, lookup), "agency_daily_stats", target)
-    counts = reports.agency_county_counts(prepared, lookup)
-    publish(counts, "violations_agency_county", target)
-    if verbose:
-        reports.top_agency_county(prepared, lookup, preview).show(preview, truncate=False)
+    with staged_prepared(spark, tickets, verbose) as prepared:
+        publish(reports.agency_daily_stats(prepared, lookup), "agency_daily_stats", target)
+        counts = reports.agency_county_counts(prepared, lookup)
+        publish(counts, "violations_agency_county", target)
+        if verbose:
+            reports.top_agency_county(prepared, lookup, preview).show(preview, truncate=False)
     return read_published(spark, "agency_daily_stats", target)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeflow.operators.dedup import dedup_audit as _dedup_audit
 from citeflow.plans import (
-    agency, amendments, approx, audits, calendar, clusters, export, incremental, jobs, models, reports, values,
+    agency, amendments, approx, audits, calendar, clusters, export, jobs, models, reports, values,
 )
 from citeflow.plans import offenders as offenders_plans
 from citeflow.plans.prepare import prepare_tickets
@@ -317,22 +317,6 @@ def export_prepared_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_by_month(spark, prepared(spark, data_dir), fresh_path(spark, "prepared-by-month"))
 
 
-# Incremental maintenance.  The runners fold deliveries in batches of one
-# load quarter; the maintainer is exact for any batching (see
-# citeflow.plans.incremental), and a run per delivery file is group="delivery".
-
-def incremental_monthly_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = incremental.maintain(spark, read_tickets(spark, data_dir), fresh_path(spark, "monthly-state"),
-                                 group="quarter", derived=("monthly_counts",))
-    return incremental.maintained_monthly_hotspots(state)
-
-
-def offenders_upsert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    state = incremental.maintain(spark, read_tickets(spark, data_dir), fresh_path(spark, "offender-docs"),
-                                 group="quarter", derived=("offender_documents",))
-    return incremental.published_offender_documents(state)
-
-
 def plate_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.plate_variant_clusters(spark, offenders(spark, data_dir))
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeflow.functions.codes import digits_as_long
 from citeflow.sources.csv_lines import TICKET_FIELDS
 
 
@@ -22,20 +24,32 @@ def canonical_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> D
     return df.withColumnsRenamed({k: v for k, v in renames.items() if k != v})
 
 
-def read_tickets_csv(spark: SparkSession, path: str, infer_schema: bool = False,
-                     columns=TICKET_FIELDS) -> DataFrame:
-    """Citation CSV files with a header, bound by header name: every known
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, those with the same first line together."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.monotonically_increasing_id().alias("at"))
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return [r["files"] for r in first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()]
+
+
+def read_tickets_csv(spark: SparkSession, path: str, columns=TICKET_FIELDS) -> DataFrame:
+    """Citation CSV files with a header each, bound by header name: every known
     column is returned as text (null when a file lacks it), in a fixed order,
-    whatever order the files use.  Parsing of codes, dates and clocks happens
-    in :func:`citeflow.plans.prepare.prepare_tickets`."""
-    raw = canonical_columns(spark.read.csv(path, header=True, inferSchema=infer_schema))
-    present = set(raw.columns)
-    cols = [F.col(c).cast("string").alias(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns]
-    if "summons_number" in columns:
-        cols[list(columns).index("summons_number")] = (
-            F.col("summons_number").cast("bigint") if "summons_number" in present else F.lit(None).cast("bigint")
-        ).alias("summons_number")
-    return raw.select(*cols)
+    whatever order the files use.  Spark's reader takes the columns of all its
+    files from one header, so files are read in groups with the same header.
+    Quoted fields may hold line breaks; an empty field is null.  Parsing of
+    codes, dates and clocks happens in
+    :func:`citeflow.plans.prepare.prepare_tickets`."""
+    parts = []
+    for files in files_by_header(spark, path):
+        raw = canonical_columns(spark.read.csv(files, header=True, multiLine=True, escape='"'))
+        text = {c: F.when(F.col(c) != "", F.col(c)) if c in raw.columns else F.lit(None).cast("string") for c in columns}
+        if "summons_number" in text:
+            text["summons_number"] = digits_as_long(text["summons_number"])
+        parts.append(raw.select(*(v.alias(c) for c, v in text.items())))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'summons_number' else 'string'}" for c in columns))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -17,18 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.functions.codes import digits_as_long
-from citeflow.operators.joins import broadcast_if_small
 
-_QUOTED = r'"(?:[^"]|"")*"'
+# The possessive quantifiers keep the matcher from recursing, however long a field is.
+_OPEN = r'"[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'{_OPEN}"'
 _PLAIN = r'[^,"]*'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*$"
+WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+$"
 # Fields are extracted from the line with a comma put in front, so every
 # match consumes its comma and an empty first field is never skipped.
 FIELDS = f',({_QUOTED}|{_PLAIN})'
 # Without a header, a quote inside a plain field is kept as text and an
 # unclosed quote runs to the end of the line.
-LOOSE_FIELDS = f',({_QUOTED}(?=,|$)|"(?:[^"]|"")*$|[^,]*)'
+LOOSE_FIELDS = f',({_QUOTED}(?=,|$)|{_OPEN}$|[^,]*)'
 BOM = "﻿"
 
 # Columns of a parsed export line, in output order.
@@ -73,14 +74,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Outcomes, first match wins: header (line 1), blank, repeated_header,
     bad_quote, too_few_fields, too_many_fields, parsed.  Each file's header
-    is joined to its lines; the header table has one row per file and is
-    broadcast only after its size is checked."""
+    is joined to its lines."""
     headers = lines.where(F.col("line_number") == 1).select(
         "file_name",
         F.regexp_replace(_strip_cr(F.col("line")), f"^{BOM}", "").alias("_header_text"),
         header_names(F.col("line")).alias("_names"))
     x = lines.withColumn("_text", _strip_cr(F.col("line")))
-    x = x.join(broadcast_if_small(headers), on="file_name", how="left")
+    x = x.join(headers, on="file_name", how="left")
     fields = split_fields(F.col("_text"))
     x = x.withColumn("_fields", F.when(F.col("_text").rlike(WELL_FORMED), fields))
     n, expected = F.size("_fields"), F.size("_names")

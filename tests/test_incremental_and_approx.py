@@ -12,7 +12,7 @@ from citeflow import queries as q
 from citeflow.plans import approx, export, incremental, reports
 from citeflow.plans.prepare import prepare_tickets
 from citeflow.plans.reference_sql import reference_sql
-from citeflow.sources.tables import TICKET_COLUMNS
+from citeflow.sources.tables import TICKET_COLUMNS, read_tickets
 from test_golden import golden_tickets
 
 
@@ -59,8 +59,10 @@ def test_incremental_runs_match_full_recomputation(spark):
     tickets.unpersist()
 
 
-def test_incremental_query_matches_monthly_hotspots(spark, sf0001):
-    oracle.assert_same_rows(q.incremental_monthly_hotspots(spark, sf0001), oracle.duck(sf0001),
+def test_maintained_counts_match_monthly_hotspots(spark, sf0001):
+    state = incremental.maintain(spark, read_tickets(spark, sf0001), tempfile.mkdtemp(prefix="state-"), group="quarter",
+                                 derived=("monthly_counts",))
+    oracle.assert_same_rows(incremental.maintained_monthly_hotspots(state), oracle.duck(sf0001),
                             reference_sql("monthly_hotspots"))
 
 
