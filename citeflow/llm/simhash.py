@@ -33,12 +33,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.llm.words import small_slices, text_bytes
+from citeflow.llm.bloom import SEGMENTS, collect_filter, held, segment_of
+from citeflow.llm.words import mix, small_slices, text_bytes
 from citeflow.operators.components import connected_components
 from citeflow.session import stage
 
 SEGMENT_BITS = 4
 SEED = 42
+SHARED_BITS = 1 << 26
 #: For each byte value, its bits from the lowest to the highest.
 _BITS_OF = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
@@ -74,8 +76,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id: str = "doc_id", te
     return rows.mapInArrow(run, "id long, key long, fingerprint long")
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The cells that a fingerprint visits, and the segment and step that lead there."""
+def _cells(batches: Iterator[pa.RecordBatch], shared: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """The cells that a fingerprint visits, and the segment and step that lead
+    there; only those in the filter ``shared``, if it is given."""
     shifts = np.arange(0, 64, SEGMENT_BITS, dtype=np.uint64)
     for batch in batches:
         prints = batch.column("fingerprint").to_numpy().view(np.uint64)
@@ -87,6 +90,9 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append(row), segments.append(segment), steps.append(np.full(len(row), step))
         row, segment, step = map(np.concatenate, (rows, segments, steps))
         cell = home[row] + (step.astype(np.uint64) << shifts[segment])
+        if shared is not None:
+            chosen = held(shared, segment_of(cell), mix(cell))
+            row, segment, step, cell = (x[chosen] for x in (row, segment, step, cell))
         yield pa.RecordBatch.from_arrays(
             [pa.array(cell.view(np.int64)), pa.array(prints[row].view(np.int64)), pa.array(segment.astype(np.int8)),
              pa.array(step.astype(np.int8))], ["cell", "fingerprint", "segment", "step"])
@@ -94,10 +100,14 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def linked_fingerprints(spark: SparkSession, prints: DataFrame) -> DataFrame:
     """(src, dst) edges that join all distinct ``fingerprint`` values within two bits of one another."""
-    visits = prints.select("fingerprint").mapInArrow(_cells, "cell long, fingerprint long, segment byte, step byte")
-    shared = (visits.groupBy("cell").agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most"))
-              .where("least <> most").select("cell"))
-    near = visits.join(shared, on="cell")
+    schema = "cell long, fingerprint long, segment byte, step byte"
+    shared = (prints.select("fingerprint").mapInArrow(_cells, schema).groupBy("cell")
+              .agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most")).where("least <> most"))
+    # A filter of fixed size tells which visits matter; a few more than needed do no harm.
+    found = spark.sparkContext.broadcast(collect_filter(
+        shared.select(F.pmod("cell", F.lit(SEGMENTS)).alias("segment"), "cell"), SHARED_BITS,
+        lambda part: mix(part["cell"].to_numpy().view(np.uint64))))
+    near = prints.select("fingerprint").mapInArrow(lambda batches: _cells(batches, found.value), schema)
     # The values in the visited cell one bit away: a step up sets a bit of the segment, a step down clears one.
     bits = F.transform(F.sequence(F.lit(0), F.lit(SEGMENT_BITS - 1)),
                        lambda i: F.call_function("shiftleft", F.lit(1).cast("long"),
