@@ -238,7 +238,7 @@ def plate_ticket_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plate_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offenders_plans.plate_attribute_history(offenders(spark, data_dir))
+    return offenders_plans.merge_attribute_history(spark, offenders(spark, data_dir), fresh_path(spark, "plate-history"))
 
 
 def repeat_offender_vehicle_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +278,7 @@ def publish_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # CSV export files held as raw lines.
 
 def ingest_ticket_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_lines.ingest_ticket_lines(read_csv_lines(spark, data_dir))
+    return csv_lines.ingest_files(spark, read_csv_lines(spark, data_dir), fresh_path(spark, "ingested"))
 
 
 def read_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +292,8 @@ def csv_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Citations and amendments.
 
 def apply_ticket_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return amendments.apply_ticket_amendments(read_tickets(spark, data_dir), read_amendments(spark, data_dir))
+    return amendments.merge_amendments(spark, read_tickets(spark, data_dir), read_amendments(spark, data_dir),
+                                       fresh_path(spark, "citations"))
 
 
 # Approximate, sampled and exported reports.

@@ -13,10 +13,11 @@ other field holds no quote.  An empty field is a missing value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.functions.codes import digits_as_long
+from citeflow.session import fresh_path, remove_staged, stage_at
 
 # The possessive quantifiers keep the matcher from recursing, however long a field is.
 _OPEN = r'"[^"]*+(?:""[^"]*+)*+'
@@ -39,6 +40,7 @@ TICKET_FIELDS = (
     "violation_county", "house_number", "street_name", "vehicle_color", "vehicle_year",
 )
 OUTCOMES = ("header", "blank", "repeated_header", "bad_quote", "too_few_fields", "too_many_fields", "parsed")
+BAD = ("repeated_header", "bad_quote", "too_few_fields", "too_many_fields")
 
 
 def _strip_cr(line: Column) -> Column:
@@ -110,11 +112,21 @@ def ingest_ticket_lines(lines: DataFrame) -> DataFrame:
     return bind_fields(classify_lines(lines))
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Lines rejected by the parser, with their reason."""
-    bad = classify_lines(lines).where(F.col("outcome").isin("bad_quote", "too_few_fields", "too_many_fields",
-                                                              "repeated_header"))
-    return bad.select("file_name", "line_number", "line", F.col("outcome").alias("reason"))
+def ingest_files(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Writes three tables under the new folder ``target`` and returns the first:
+    ``tickets``, the parsed lines; ``quarantine``, the bad lines with their
+    reason; and ``file_counts``, how many good, bad and blank lines each file has."""
+    path = fresh_path(spark, "classified-lines")
+    classified = stage_at(spark, classify_lines(lines).drop("_text", "_header_text"), path)
+    outcome = F.col("outcome")
+    bind_fields(classified).write.parquet(f"{target}/tickets")
+    classified.where(outcome.isin(*BAD)).select("file_name", "line_number", "line", outcome.alias("reason")).write.parquet(
+        f"{target}/quarantine")
+    classified.groupBy("file_name").agg(
+        F.count_if(outcome == "parsed").alias("good"), F.count_if(outcome.isin(*BAD)).alias("bad"),
+        F.count_if(outcome == "blank").alias("blank")).write.parquet(f"{target}/file_counts")
+    remove_staged(spark, path)
+    return spark.read.parquet(f"{target}/tickets")
 
 
 def line_outcome_counts(lines: DataFrame) -> DataFrame:

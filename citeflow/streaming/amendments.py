@@ -6,8 +6,8 @@ each field, the latest void/reinstate decision, the applied amendment ids and
 the latest change time, see :mod:`citeflow.plans.amendments`), upserted by
 ``summons_number`` after every micro-batch.  An older change that arrives
 after a newer one therefore lands in its right place, and replays change
-nothing.  Amendments whose citation is unknown are kept in a side table
-instead of being applied.
+nothing.  Amendments whose citation is unknown wait in the same table and take
+effect once the citation has arrived.
 """
 
 from __future__ import annotations
@@ -54,24 +54,18 @@ class AmendmentMerge:
     def __init__(self, spark: SparkSession, work: str):
         self.spark, self.work = spark, work.rstrip("/")
         self.effects = UpsertTable(spark, f"{self.work}/effects", EFFECT_SCHEMA, ["summons_number"])
-        self.orphans = UpsertTable(spark, f"{self.work}/orphans", EFFECT_SCHEMA, ["summons_number"])
-        self.changes = UpsertTable(spark, f"{self.work}/changes", EFFECT_SCHEMA, ["summons_number"])
-
-    def run(self, source_dir: str, citations: DataFrame, files_per_trigger: int = 500,
-            checkpoint: str | None = None) -> None:
-        known = citations.select("summons_number")
-
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            self.changes.write_batch(batch, batch_id)
-            changed = self.changes.read_batch(batch_id)
-            self.effects.write_batch(changed.join(known, "summons_number", "left_semi"), batch_id)
-            self.orphans.write_batch(changed.join(known, "summons_number", "left_anti"), batch_id)
 
+    def run(self, source_dir: str, files_per_trigger: int = 500, checkpoint: str | None = None) -> None:
         q = (streaming_effects(amendment_stream(self.spark, source_dir, files_per_trigger)).writeStream
-             .outputMode("update").foreachBatch(merge)
+             .outputMode("update").foreachBatch(self.effects.write_batch)
              .option("checkpointLocation", checkpoint or os.path.join(self.work, "_checkpoint"))
              .trigger(availableNow=True).start())
         q.awaitTermination()
 
     def current_state(self, citations: DataFrame) -> DataFrame:
+        """Every citation with all amendments that have arrived for it, before or after it did."""
         return apply_effects(citations, self.effects.read())
+
+    def orphans(self, citations: DataFrame) -> DataFrame:
+        """Effects that wait for a citation."""
+        return self.effects.read().join(citations, "summons_number", "left_anti")
