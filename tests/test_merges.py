@@ -2,11 +2,14 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from citeflow.plans.amendments import merge_amendments
 from citeflow.plans.offenders import merge_attribute_history
 from citeflow.sources.csv_lines import ingest_files
 from citeflow.sources.tables import TICKET_SCHEMA
 from citeflow.streaming.amendments import AMENDMENT_SCHEMA, AmendmentMerge
+from citeflow.streaming.deliveries import DeliveryPipeline
 
 # Made-up amendments of made-up citations.
 VOID = '{"amendment_id": 1, "summons_number": 7, "amended_at": "2014-03-06T00:00:00", "action": " void"}'
@@ -73,3 +76,21 @@ def test_ingestion_keeps_bad_lines_and_counts(spark):
     assert [tuple(r) for r in bad] == [("a", 4, 'A"2,Elm', "bad_quote"), ("a", 5, "A3", "too_few_fields")]
     counts = spark.read.parquet(f"{target}/file_counts").orderBy("file_name").collect()
     assert [tuple(r) for r in counts] == [("a", 1, 2, 1), ("b", 0, 0, 0)]
+
+
+def test_an_hour_is_emitted_once_final(spark):
+    pipeline = DeliveryPipeline(spark, tempfile.mkdtemp(prefix="pipeline-"))
+
+    def deliver(batch, *loads):
+        loaded = spark.createDataFrame([(x,) for x in loads], "loaded_at string")
+        pipeline._hourly(loaded.select(F.lit("03/05/2014").alias("issue_date"), F.lit("0905A").alias("violation_time"),
+                                       F.lit("7").alias("violation_code"),
+                                       F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at")), batch)
+        return [r.tickets for r in pipeline.final_hourly_counts().collect()]
+
+    assert deliver(0, "2014-03-06 00:00:00", "2014-03-07 00:00:00") == []
+    assert deliver(1, "2014-03-12 10:00:00") == []  # the last moment that is not late
+    for _ in range(2):  # a replay
+        assert deliver(2, "2014-03-12 10:00:01") == [3]
+    assert deliver(3, "2014-04-01 00:00:00") == [3] and deliver(4) == [3]
+    assert [(r.tickets, r.late_dropped) for r in pipeline.hourly_counts().collect()] == [(3, 2)]
