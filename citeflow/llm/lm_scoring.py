@@ -1,16 +1,18 @@
 """Scores texts with a bigram language model held in a log-frequency Bloom filter.
 
 Training counts every word and every pair of neighbouring words.  A count c is
-quantised to level ``1 + floor(log(c) / log(LEVEL_BASE))``, and an n-gram of
-level q is put into the Bloom filter q times, once with each number from 1 to
-q.  A worker reads a level back by probing 1, 2, 3, ... until a probe fails,
-so the filter never reports less than was stored and rarely reports more.
-
-The filter has a fixed number of bits, so its broadcast has a known size.  For
-each order the rarest levels are left out until the rest fits; left-out words
-share the probability mass of the unseen.  Word probabilities use the mean
-count of their level less an absolute discount; the discounts give unseen
-words their share.  Pair probabilities are interpolated with those.
+quantised to level ``1 + floor(log(c) / log(LEVEL_BASE))``, and an n-gram is put
+into the Bloom filter once with each level that occurs, up to its own.  A worker
+reads a level back by probing these from the lowest on until a probe fails, so
+the filter never reports less than was stored and rarely reports more.
+
+The filter is as large as its entries need, up to a bound that keeps its
+broadcast small.  Beyond that the n-grams of the rarest levels stay in the table
+of counts, and texts get the levels of those that the filter lacks by a join.
+The model thus holds every n-gram seen, at any size of the corpus.  Word
+probabilities use the mean count of their level less an absolute discount; the
+discounts give unseen words their share.  Pair probabilities are interpolated
+with those.
 
 Exact word counts are kept too, for an add-one unigram score of each text
 beside the model's.  The words above a level that bounds them to
@@ -39,7 +41,8 @@ from citeflow.session import stage
 
 LEVEL_BASE = 1.3
 BITS_PER_ENTRY = 10
-FILTER_BITS = 1 << 28
+#: Most bits of the filter; 128 MB for each worker.
+FILTER_BITS = 1 << 30
 EXACT_WORDS = 1 << 21
 #: Share of the pair probability where the first word of the pair is known.
 PAIR_SHARE = 0.1
@@ -104,24 +107,31 @@ def _entry(ngrams: np.ndarray, level: int) -> np.ndarray:
     return mix(ngrams + np.array([level], np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
-def _entries(first: dict[int, int]):
-    """Each n-gram of a group with every level from the first held to its own."""
+def _entries(stored: dict[int, list[int]]):
+    """Each n-gram of a group with every level stored for its size, up to its own."""
 
     def entries(part: pd.DataFrame) -> np.ndarray:
-        ngrams, levels = part["ngram"].to_numpy().view(np.uint64), part["level"].to_numpy()
-        least = part["size"].map(first).to_numpy()
-        return np.concatenate([_entry(ngrams[(least <= level) & (level <= levels)], level)
-                               for level in range(least.min(), levels.max() + 1)])
+        ngrams, levels, size = part["ngram"].to_numpy().view(np.uint64), part["level"].to_numpy(), part["size"].to_numpy()
+        return np.concatenate([_entry(ngrams[(size == k) & (levels >= level)], level)
+                               for k, held_levels in stored.items() for level in held_levels])
 
     return entries
 
 
+def _log_p(word_p: np.ndarray, word: np.ndarray, known: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """log10 probability of words, from the levels of each, of the word before it and of the pair."""
+    p = word_p[word]
+    # The least count of the pair over the most of the word: sums stay within 1.
+    after = np.where(pair > 0, LEVEL_BASE ** (pair - 1.0 - known), 0.0)
+    return np.log10(np.where(known > 0, (1 - PAIR_SHARE) * p + PAIR_SHARE * np.minimum(after, 1.0), p))
+
+
 @dataclass
 class Model:
     bits: np.ndarray  # packed bits, one row for each segment
-    first: dict[int, int]  # lowest level held, by n-gram size
-    top: dict[int, int]
-    word_p: np.ndarray  # probability of a word by level; at 0 that of a word not held
+    stored: dict[int, list[int]]  # levels in the filter, by n-gram size
+    rest: dict[int, int]  # n-grams below this level are only in the table of counts; 0 if there are none
+    word_p: np.ndarray  # probability of a word by level; at 0 that of an unseen word
     total: int
     distinct: int
     exact: np.ndarray  # sorted hashes of frequent words
@@ -129,45 +139,50 @@ class Model:
     exact_first: int  # words of lower levels are not in ``exact``
 
     def levels(self, ngrams: np.ndarray, size: int) -> np.ndarray:
-        """Level of each n-gram, by probing upwards until a level is missing; 0 if it isn't held."""
+        """Level of each n-gram, by probing upwards until a level is missing; 0 if the filter lacks it."""
         found, left, segment = np.zeros(len(ngrams), np.int64), np.arange(len(ngrams)), segment_of(ngrams)
-        for level in range(self.first[size], self.top[size] + 1):
+        for level in self.stored[size]:
             left = left[held(self.bits, segment[left], _entry(ngrams[left], level))]
             if not len(left):
                 break
             found[left] = level
         return found
 
-    def score(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it."""
+    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """log10 probability of each token after the one before it; the places of
+        those that need levels from the table of counts, which have 0; and for
+        these the hashes and levels of the word, the one before, and the pair."""
         before = _before(tokens)
         words, at = np.unique(tokens, return_inverse=True)
         level = self.levels(words, 1)[at]
-        pairs, at = np.unique(_pairs(before, tokens), return_inverse=True)
+        ngrams = _pairs(before, tokens)
+        pairs, at = np.unique(ngrams, return_inverse=True)
         pair = self.levels(pairs, 2)[at]
         known = np.concatenate([self.levels(EDGE, 1), level[:-1]])  # of the word before
-        p = self.word_p[level]
-        # The least count of the pair over the most of the word: sums stay within 1.
-        after = np.where(pair > 0, LEVEL_BASE ** (pair - 1.0 - known), 0.0)
-        return np.log10(np.where(known > 0, (1 - PAIR_SHARE) * p + PAIR_SHARE * np.minimum(after, 1.0), p))
+        lacking = (pair == 0) & (self.rest[2] > 0) | ((level == 0) | (known == 0)) & (self.rest[1] > 0)
+        open = np.flatnonzero(lacking)
+        return (np.where(lacking, 0.0, _log_p(self.word_p, level, known, pair)), open,
+                [x[open] for x in (tokens, before, ngrams, level, known, pair)])
 
 
-def _lowest_that_fits(levels: dict[int, int], room: int, least: int, stored_levels: bool) -> int:
-    """The lowest level from which on all n-grams fit into ``room`` entries."""
-    top, entries, above = max(levels, default=0), 0, 0
-    for level in range(top, least - 1, -1):
-        above += levels.get(level, 0)
-        entries = entries + above if stored_levels else above
-        if entries > room:
-            return level + 1
-    return least
+def _lowest_that_fits(levels: dict[int, int], room: int, stored_levels: bool) -> tuple[int, int]:
+    """The lowest level from which on all n-grams fit into ``room`` entries, and how many these take."""
+    lowest, entries, above = max(levels, default=0) + 1, 0, 0
+    for level in sorted(levels, reverse=True):
+        above += levels[level]
+        # One more level is stored for all n-grams from here on up.
+        more = entries + above if stored_levels else above
+        if more > room:
+            return lowest, entries
+        lowest, entries = level, more
+    return 1, entries
 
 
 def train(spark: SparkSession, counts: DataFrame, filter_bits: int = FILTER_BITS,
           exact_words: int = EXACT_WORDS) -> Model:
     """Builds the filter from a written ``ngram_counts`` table.
 
-    The driver gets ``filter_bits`` bits, at most ``exact_words`` exact counts
+    The driver gets at most ``filter_bits`` bits, at most ``exact_words`` exact counts
     and a few rows for each level.
     """
     by_level: dict[int, dict[int, int]] = {1: {}, 2: {}}
@@ -176,32 +191,72 @@ def train(spark: SparkSession, counts: DataFrame, filter_bits: int = FILTER_BITS
         by_level[r["size"]][r["level"]] = r["ngrams"]
         if r["size"] == 1:
             sums[r["level"]] = r["n"]
-    words, room = by_level[1], filter_bits // BITS_PER_ENTRY // 2
-    twice = 1 + int(math.log(2) / math.log(LEVEL_BASE) + 1e-9)  # the level of count 2
-    first = {1: _lowest_that_fits(words, room, 1, True), 2: _lowest_that_fits(by_level[2], room, twice, True)}
-    kept_rows = counts.where(F.col("level") >= F.when(F.col("size") == 1, first[1]).otherwise(first[2]))
-    bits = collect_filter(kept_rows.select(F.pmod(F.col("ngram"), F.lit(SEGMENTS)).alias("segment"), "size", "ngram",
-                                           "level"), filter_bits, _entries(first))
+    words, room = by_level[1], filter_bits // BITS_PER_ENTRY
+    # Words take half of the room at most, pairs what is left.
+    first, entries = {}, 0
+    for size, part in ((1, room // 2), (2, room)):
+        first[size], more = _lowest_that_fits(by_level[size], part - entries, True)
+        entries += more
+    stored = {size: sorted(q for q in levels if q >= first[size]) for size, levels in by_level.items()}
+    rest = {size: first[size] if first[size] > 1 else 0 for size in first}
+    whole = 8 * SEGMENTS  # each segment has whole bytes
+    bits = collect_filter(
+        counts.where(F.col("level") >= F.when(F.col("size") == 1, first[1]).otherwise(first[2]))
+        .select(F.pmod(F.col("ngram"), F.lit(SEGMENTS)).alias("segment"), "size", "ngram", "level"),
+        whole * (1 + entries * BITS_PER_ENTRY // whole), _entries(stored))
 
     total, distinct = sum(sums.values()), sum(words.values())
-    once = words.get(1, 0)
+    once, twice = words.get(1, 0), 1 + int(math.log(2) / math.log(LEVEL_BASE) + 1e-9)  # the level of count 2
     discount = once / (once + 2 * words[twice]) if once and words.get(twice) else 0.5
     word_p = np.zeros(max(words, default=0) + 1)
-    kept = [q for q in words if q >= first[1]]
-    for q in kept:
+    for q in words:
         word_p[q] = (sums[q] / words[q] - discount) / total
-    rest = 1 - sum(word_p[q] * words[q] for q in kept)
-    word_p[0] = rest / (distinct + 1 - sum(words[q] for q in kept))
+    word_p[0] = 1 - sum(word_p[q] * words[q] for q in words)
 
-    exact_first = _lowest_that_fits(words, exact_words, 1, False)
+    exact_first, _ = _lowest_that_fits(words, exact_words, False)
     table = counts.where((F.col("size") == 1) & (F.col("level") >= exact_first)).select("ngram", "n").toArrow()
     exact = table["ngram"].to_numpy().view(np.uint64)
     order = np.argsort(exact)
-    return Model(bits, first, {k: max(v, default=0) for k, v in by_level.items()}, word_p, total, distinct,
-                 exact[order], table["n"].to_numpy()[order], exact_first)
+    return Model(bits, stored, rest, word_p, total, distinct, exact[order], table["n"].to_numpy()[order], exact_first)
+
+
+OPEN = ("word", "before", "pair", "word_level", "before_level", "pair_level")
+SCORED = ("id long, flag boolean, n_tokens long, n_known long, base double, score double, others array<long>, "
+          f"open array<struct<{','.join(f'{name}:long' for name in OPEN)}>>")
 
 
-SCORED = "id long, flag boolean, n_tokens long, n_known long, base double, score double, others array<long>"
+def _with_rare_levels(scored: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
+    """Adds the scores of the ``open`` tokens, with the levels of n-grams that only ``counts`` has."""
+    def lacked(size: int, *names: str) -> Column:
+        ngrams = [F.transform(F.filter("open", lambda o: o[f"{name}_level"] == 0), lambda o: o[name]) for name in names]
+        return F.transform(F.array_distinct(F.concat(*ngrams)),
+                           lambda x: F.struct(F.lit(size).cast("byte").alias("size"), x.alias("ngram")))
+
+    rare = counts.where(F.col("level") < F.when(F.col("size") == 1, model.rest[1]).otherwise(model.rest[2]))
+    found = (scored.select("row", F.explode(F.concat(lacked(1, "word", "before"), lacked(2, "pair"))).alias("lacked"))
+             .select("row", "lacked.*").join(rare.select("size", "ngram", "level"), on=["size", "ngram"])
+             .groupBy("row").agg(F.collect_list("ngram").alias("ngrams"), F.collect_list("level").alias("levels")))
+    word_p = model.word_p
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = []
+            for open, ngrams, levels in zip(*(batch.column(c) for c in ("open", "ngrams", "levels"))):
+                word, before, pair, *known = (open.values.field(name).to_numpy() for name in OPEN)
+                if ngrams.is_valid:
+                    ngrams, levels = ngrams.values.to_numpy(), levels.values.to_numpy()
+                    order = np.argsort(ngrams)
+                    ngrams, levels = ngrams[order], levels[order]
+                    for k, wanted in enumerate((word, before, pair)):
+                        at = np.minimum(np.searchsorted(ngrams, wanted), len(ngrams) - 1)
+                        known[k] = np.where((known[k] == 0) & (ngrams[at] == wanted), levels[at], known[k])
+                sums.append(_log_p(word_p, *known).sum())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sums, pa.float64())], ["row", "rare"])
+
+    sums = (scored.where(F.size("open") > 0).select("row", "open").join(found, on="row", how="left")
+            .select("row", "open", "ngrams", "levels").mapInArrow(score, "row long, rare double"))
+    return scored.drop("open").join(sums, on="row", how="left").withColumn(
+        "score", F.col("score") + F.coalesce("rare", F.lit(0.0)))
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, counts: DataFrame, model: Model, id: str = "doc_id",
@@ -220,21 +275,28 @@ def score_texts(spark: SparkSession, docs: DataFrame, counts: DataFrame, model:
             n = np.where(known, m.exact_n[at] if len(m.exact) else 0, 0)
             others = tokens[~known] if m.exact_first > 1 else tokens[:0]
             ends = np.cumsum(np.bincount(row[~known], minlength=len(sizes))) if m.exact_first > 1 else sizes * 0
+            score, open, lacking = m.score(tokens)
+            open_ends = np.searchsorted(open, np.concatenate([starts, [len(tokens)]])).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("flag"), pa.array(sizes),
                  pa.array(np.add.reduceat(known.astype(np.int64), starts)),
                  pa.array(np.add.reduceat(np.log10(n + 1.0), starts)),
-                 pa.array(np.add.reduceat(m.score(tokens), starts)),
+                 pa.array(np.add.reduceat(score, starts)),
                  pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
-                                          pa.array(others.view(np.int64)))],
-                ["id", "flag", "n_tokens", "n_known", "base", "score", "others"])
+                                          pa.array(others.view(np.int64))),
+                 pa.ListArray.from_arrays(pa.array(open_ends), pa.StructArray.from_arrays(
+                     [pa.array(x.view(np.int64)) for x in lacking], OPEN))],
+                ["id", "flag", "n_tokens", "n_known", "base", "score", "others", "open"])
 
     rows = docs.select(F.col(id).cast("long").alias("id"),
                        (F.lit(None).cast("boolean") if flag is None else flag).alias("flag"), F.col(text).alias("text"))
     scored = rows.mapInArrow(score, SCORED)
+    if model.exact_first > 1 or any(model.rest.values()):
+        scored = stage(spark, scored.withColumn("row", F.monotonically_increasing_id()), "lm-scores")
+    if any(model.rest.values()):
+        scored = _with_rare_levels(scored, counts, model)
     if model.exact_first > 1:
         # Words too rare for the broadcast: their exact counts come by a join.
-        scored = stage(spark, scored.withColumn("row", F.monotonically_increasing_id()), "lm-scores")
         rare = counts.where((F.col("size") == 1) & (F.col("level") < model.exact_first)).select("ngram", "n")
         more = (scored.select("row", F.explode("others").alias("ngram")).join(rare, on="ngram")
                 .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more")))
@@ -250,8 +312,7 @@ def trained_scores(spark: SparkSession, docs: DataFrame, held_out: Column, filte
                    exact_words: int = EXACT_WORDS) -> DataFrame:
     """Scores every text of ``docs`` (doc_id, text) with a model of those that
     are not ``held_out``."""
-    counts = stage(spark, ngram_counts(docs.where(~held_out)).where((F.col("size") == 1) | (F.col("n") > 1)),
-                   "lm-counts")
+    counts = stage(spark, ngram_counts(docs.where(~held_out)), "lm-counts")
     model = train(spark, counts, filter_bits, exact_words)
     scores = score_texts(spark, docs, counts, model, flag=held_out)
     return scores.select(F.col("id").alias("doc_id"), F.col("flag").alias("held_out"), "n_tokens", "n_known",
