@@ -1,7 +1,9 @@
 """Finds secrets in texts and tells owners' live-looking ones from copied examples.
 
-Three base patterns report every match.  Long tokens of mixed characters are
-candidates besides.  All findings are hashed and counted over the corpus: in
+Three base patterns report every match.  Long random-looking tokens are
+candidates besides: those with a long run of letters and digits that changes
+between cases and digits far more often than words, names in code, paths, urls
+and dates do.  UUIDs are no candidates.  All findings are hashed and counted over the corpus: in
 how many repositories and with how many owners does the same value occur?  A
 value that many owners have is a copied example; one that stays with an owner
 or two looks live.  Live-looking candidates are reported as well; copied
@@ -32,6 +34,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
+RUN = re.compile(r"[A-Za-z0-9]{12,}")
+#: A change between lower case, upper case and digits, other than before a capitalised word.
+CHANGE = re.compile(r"(?![A-Z][a-z]{2})(?:(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z]))")
+#: Changes a character that a random-looking run has more of; random letters and digits have about 0.35.
+LEAST_CHANGES = 0.2
 KINDS = ("assign", "access", "hex", "owned")
 #: A value that more owners than this have is an example.
 MAX_OWNERS = 2
@@ -40,7 +48,9 @@ LEAST_ENTROPY = 3.0
 
 
 def _random_looking(value: str) -> bool:
-    if not (re.search(r"[0-9]", value) and re.search(r"[A-Za-z]", value)):
+    if not (re.search(r"[0-9]", value) and re.search(r"[A-Za-z]", value)) or UUID.search(value):
+        return False
+    if not any(len(CHANGE.findall(run)) > LEAST_CHANGES * len(run) for run in RUN.findall(value)):
         return False
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()) >= LEAST_ENTROPY
 
