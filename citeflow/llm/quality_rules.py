@@ -1,8 +1,8 @@
 """Rejects documents of outlying shape, by robust statistics of their language and source.
 
 Fixed rules reject texts that are very short or repeat themselves.  The others
-are described by four numbers: word length, and the shares of symbols, of
-repeated lines and of repeated word windows, each transformed so that ordinary
+are described by five numbers: word length, and the shares of symbols, of
+repeated lines, of repeated word windows and of words equal to the one before, each transformed so that ordinary
 texts spread evenly.  The centre and covariance of these vectors are estimated
 for each language and source by minimum covariance determinant: start from
 medians, keep the three quarters of the documents that lie closest, estimate
@@ -33,16 +33,17 @@ MOST_REPEATED = 30  # percent of the words
 LEAST_GROUP = 200
 STEPS = 3
 KEPT_SHARE = 0.75
-#: Squared distance that one in ten thousand normally spread documents exceeds, with four numbers.
-LIMIT = 23.5
+#: Squared distance that one in ten thousand normally spread documents exceeds, with five numbers.
+LIMIT = 25.7
 #: Median of the squared distance for normally spread documents.
-MEDIAN_DISTANCE = 3.357
-#: The four numbers, and the least standard deviation that they are taken to have.
-FEATURES = {"word_length": 0.12, "symbols": 0.05, "lines": 0.12, "windows": 0.12}
+MEDIAN_DISTANCE = 4.351
+#: The five numbers, and the least standard deviation that they are taken to have.  Word length spreads by about as
+#: much within a group; most texts repeat nothing, and there the least keeps a single repeated line from being an outlier.
+FEATURES = {"word_length": 0.03, "symbols": 0.05, "lines": 0.12, "windows": 0.12, "stutter": 0.05}
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the text, with n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words."""
+    """``docs`` without the text, with n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_stutters and n_repeat_words."""
     others = [c for c in docs.columns if c != text]
     words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), SPACE), "")
     lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -54,6 +55,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
                      F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
                      F.size("_lines").cast("long").alias("n_lines"),
                      (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+                     F.size(F.filter("_words", lambda w, i: (i > 0) & (w == F.get("_words", i - 1)))).cast("long").alias("n_stutters"),
                      windows.alias("_windows"))
     # Equal windows lie side by side once sorted; only texts that have some are sorted.
     repeated = F.size(F.array_distinct("_windows")) < F.size("_windows")
@@ -73,7 +75,8 @@ def _features() -> list[Column]:
     return [F.log((F.col("word_chars") + 250) / (n + 50)).alias("word_length"),
             F.sqrt(F.col("n_symbols") / (F.col("word_chars") + 100)).alias("symbols"),
             F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 4)).alias("lines"),
-            F.sqrt(F.col("n_repeat_words") / (n + 50)).alias("windows")]
+            F.sqrt(F.col("n_repeat_words") / (n + 50)).alias("windows"),
+            F.sqrt(F.col("n_stutters") / (n + 50)).alias("stutter")]
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
