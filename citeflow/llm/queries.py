@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.llm import (embedding_dedup, lm_scoring, mixing, piece_tokens, quality_rules, secret_scan, sharding, simhash,
-                          substring_dedup, url_filter)
+from citeflow.llm import (embedding_dedup, filter_audit, lm_scoring, mixing, piece_tokens, quality_rules, secret_scan, sharding,
+                          simhash, substring_dedup, url_filter)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,9 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = embedding_dedup.similar_vectors(spark, _table(spark, data_dir, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order in which they could run."""
+    sets = filter_audit.failed_sets(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return filter_audit.filter_steps(spark, sets)
