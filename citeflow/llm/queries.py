@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.llm import (embedding_dedup, filter_audit, lm_scoring, mixing, piece_tokens, quality_rules, secret_scan, sharding,
-                          simhash, substring_dedup, url_filter)
+                          simhash, substring_dedup, toxicity, url_filter)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -103,3 +103,11 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of five filters removes from every source, in every order in which they could run."""
     sets = filter_audit.failed_sets(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
     return filter_audit.filter_steps(spark, sets)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(spark, _table(spark, data_dir, "documents"), labels).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
