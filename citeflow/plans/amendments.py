@@ -15,6 +15,8 @@ apply late, out-of-order changes correctly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,8 @@ def _stamped(value) -> F.Column:
     return F.struct(F.col("amended_at").alias("at"), F.col("amendment_id").alias("id"), value.alias("v"))
 
 
-def amendment_effects(amendments: DataFrame) -> DataFrame:
-    """Per citation: the latest non-null correction of each field, the latest
+def amendment_effects(amendments: DataFrame, per: Sequence[str] = ("summons_number",)) -> DataFrame:
+    """Per citation, or per citation and other columns: the latest non-null correction of each field, the latest
     void/reinstate decision, the set of applied amendment ids (as a count) and
     the latest change time.  Partial aggregation makes this skew-safe."""
     x = normalized_amendments(amendments)
@@ -57,7 +59,7 @@ def amendment_effects(amendments: DataFrame) -> DataFrame:
         F.count_distinct("amendment_id").alias("amendments_applied"),
         F.max("amended_at").alias("last_amended_at"),
     ]
-    return x.groupBy("summons_number").agg(*aggs)
+    return x.groupBy(*per).agg(*aggs)
 
 
 def apply_effects(citations: DataFrame, effects: DataFrame) -> DataFrame:

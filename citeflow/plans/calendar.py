@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citeflow.functions.dates import FISCAL_YEAR_END, FISCAL_YEAR_START
 from citeflow.operators.aggregates import count_by
-from citeflow.plans.prepare import with_county, with_event_time
+from citeflow.plans.prepare import prepare_tickets, with_county, with_event_time
 
 HOURS = list(range(24))
 
@@ -91,3 +91,17 @@ def violation_code_counts(prepared: DataFrame) -> DataFrame:
     c = count_by(prepared, ["violation_code"], "tickets")
     # The window spans the aggregated table: one row per distinct code.
     return c.withColumn("share", F.col("tickets") / F.sum("tickets").over(Window.partitionBy()))
+
+
+def monthly_count_completeness(tickets: DataFrame) -> DataFrame:
+    """How many tickets of each issue month became known with each month's
+    deliveries, and which share of the month's tickets was known by then.  A
+    ticket is known from its first delivery on; undated ones form a month."""
+    prepared = prepare_tickets(tickets, earliest=["loaded_at"])
+    new = prepared.groupBy(F.year("issue_date").alias("year"), F.month("issue_date").alias("month"),
+                           F.date_format("first_loaded_at", "yyyy-MM").alias("load_month")).agg(
+        F.count(F.lit(1)).alias("new_tickets"))
+    # At most a row for each issue month and load month.
+    months = Window.partitionBy("year", "month")
+    known = F.sum("new_tickets").over(months.orderBy("load_month").rowsBetween(Window.unboundedPreceding, 0))
+    return new.select("*", known.alias("known_tickets"), (known / F.sum("new_tickets").over(months)).alias("share_known"))

@@ -10,6 +10,8 @@ ascending with nulls last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,18 +54,21 @@ def parse_tickets(tickets: DataFrame) -> DataFrame:
     }).drop("_h", "_m", "_ok")
 
 
-def prepare_tickets(tickets: DataFrame) -> DataFrame:
-    """Deduplicated, parsed tickets with the columns of ``PREPARED_COLUMNS``.
+def prepare_tickets(tickets: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated, parsed tickets with the columns of ``PREPARED_COLUMNS`` and,
+    as ``first_<name>``, the smallest value of each column in ``earliest`` among
+    the rows that were merged into a ticket.
 
     The timestamp is grouped on as a key copy and returned from the surviving
     row.  A later filter on the timestamp (for example "timed tickets only")
     then stays above the aggregate instead of being pushed into the scan with
     the whole clock parse inlined several times into one generated method."""
-    parsed = (parse_tickets(tickets).select(*PREPARED_COLUMNS, "hidden_time")
+    parsed = (parse_tickets(tickets).select(*PREPARED_COLUMNS, "hidden_time", *earliest)
               .withColumn("_ts_key", F.col("violation_iso_timestamp")))
     keys = ["_ts_key" if k == "violation_iso_timestamp" else k for k in IDENTITY]
-    kept = deduplicate(parsed, keys, SURVIVOR_ORDER)
-    return kept.select(*PREPARED_COLUMNS)
+    kept = deduplicate(parsed, keys, SURVIVOR_ORDER, [c for c in parsed.columns if c not in earliest],
+                       [F.min(c).alias(f"first_{c}") for c in earliest])
+    return kept.select(*PREPARED_COLUMNS, *(f"first_{c}" for c in earliest))
 
 
 def with_hidden_time(prepared: DataFrame) -> DataFrame:

@@ -1,12 +1,4 @@
-WITH citations AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY summons_number ORDER BY loaded_at, source_file,
-      plate_id NULLS LAST, registration_state NULLS LAST, plate_type NULLS LAST, issue_date NULLS LAST,
-      violation_code NULLS LAST, vehicle_body_type NULLS LAST, vehicle_make NULLS LAST, issuing_agency NULLS LAST,
-      violation_location NULLS LAST, violation_time NULLS LAST, violation_county NULLS LAST,
-      house_number NULLS LAST, street_name NULLS LAST, vehicle_color NULLS LAST, vehicle_year NULLS LAST) AS rn
-    FROM tickets) WHERE rn = 1
-), a AS (
+WITH a AS (
   SELECT DISTINCT amendment_id, summons_number, amended_at, upper(trim(action)) AS action,
          plate_id, street_name, violation_code, issuing_agency
   FROM ticket_amendments WHERE upper(trim(action)) IN ('CORRECT', 'VOID', 'REINSTATE')
@@ -23,4 +15,4 @@ WITH citations AS (
 SELECT t.summons_number, coalesce(e.p, t.plate_id) AS plate_id, coalesce(e.s, t.street_name) AS street_name,
        coalesce(e.c, t.violation_code) AS violation_code, coalesce(e.g, t.issuing_agency) AS issuing_agency,
        coalesce(e.v, false) AS is_voided, coalesce(e.n, 0) AS amendments_applied, e.last_at AS last_amended_at
-FROM citations t LEFT JOIN eff e USING (summons_number)
+FROM distinct_citations t LEFT JOIN eff e USING (summons_number)

@@ -1,25 +1,10 @@
 -- Deduplicated, parsed tickets.
-WITH parsed AS (
-  SELECT plate_id, plate_type, vehicle_make, street_name,
-    CASE WHEN regexp_full_match(trim(violation_code), '[+-]?[0-9]+')
-         THEN TRY_CAST(trim(violation_code) AS INTEGER) END AS violation_code,
-    {parsed_date} AS issue_date,
-    violation_time, violation_county, issuing_agency,
-    {lenient_time} AS time_24hr, {lenient_in_range} AS in_range
-  FROM tickets
-), stamped AS (
-  SELECT *,
-    CASE WHEN issue_date IS NOT NULL AND (time_24hr IS NULL OR in_range)
-         THEN strftime(issue_date, '%Y-%m-%d') || 'T' || coalesce(time_24hr, '00:00:00') || 'Z' END
-      AS violation_iso_timestamp,
-    CASE WHEN issue_date IS NULL AND in_range THEN time_24hr END AS hidden_time
-  FROM parsed
-), ranked AS (
+WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY plate_id, street_name, violation_code, violation_iso_timestamp, hidden_time
     ORDER BY issue_date ASC NULLS LAST, violation_time ASC NULLS LAST, issuing_agency ASC NULLS LAST,
              violation_county ASC NULLS LAST, plate_type ASC NULLS LAST, vehicle_make ASC NULLS LAST) AS rn
-  FROM stamped
+  FROM parsed_tickets
 )
 SELECT plate_id, plate_type, vehicle_make, street_name, violation_code, issue_date, violation_time,
        time_24hr, violation_iso_timestamp, violation_county, issuing_agency

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeflow.operators.dedup import dedup_audit as _dedup_audit
 from citeflow.plans import (
-    agency, amendments, approx, audits, calendar, clusters, export, jobs, models, reports, values,
+    agency, amendments, approx, audits, calendar, citation_history, clusters, export, jobs, models, reports, values,
 )
 from citeflow.plans import offenders as offenders_plans
 from citeflow.plans.prepare import prepare_tickets
@@ -342,3 +342,15 @@ def agency_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amended_street_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return amendments.amended_street_hotspots(read_tickets(spark, data_dir), read_amendments(spark, data_dir))
+
+
+def citation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return citation_history.citation_versions(spark, read_tickets(spark, data_dir), read_amendments(spark, data_dir))
+
+
+def plates_in_two_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offenders_plans.plates_in_two_counties(prepared(spark, data_dir))
+
+
+def monthly_count_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.monthly_count_completeness(read_tickets(spark, data_dir))
