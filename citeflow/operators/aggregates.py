@@ -27,15 +27,13 @@ def keep_frequent(df: DataFrame, key: str, minimum: int, count_col: str) -> Data
     """Every row of ``df`` whose ``key`` occurs at least ``minimum`` times,
     with that number of occurrences appended.
 
-    The rows and the counts are written to the shared work folder first.  So
-    the rows are worked out once, and both sides of the join are plain
-    shuffles: adaptive execution can split the partition of a hot key, which
-    it can't where an aggregate stands between the shuffle and the join.
+    The counts, a row for each frequent key, are written to the shared work folder
+    first.  So both sides of the join are plain shuffles: adaptive execution can
+    split the partition of a hot key, which it can't where an aggregate stands
+    between the shuffle and the join.
     """
-    spark = df.sparkSession
-    rows = stage(spark, df, "frequent-rows")
-    counts = stage(spark, at_least(count_by(rows, [key], count_col), count_col, minimum), "frequent-keys")
-    return rows.join(counts, on=key, how="inner")
+    counts = stage(df.sparkSession, at_least(count_by(df, [key], count_col), count_col, minimum), "frequent-keys")
+    return df.join(counts, on=key, how="inner")
 
 
 def daily_counts(df: DataFrame, key: str, day: str = "issue_date") -> DataFrame:

@@ -75,6 +75,13 @@ def apply_effects(citations: DataFrame, effects: DataFrame) -> DataFrame:
     )
 
 
+def current_citations(citations: DataFrame, amendments: DataFrame) -> DataFrame:
+    """``citations`` with their corrections, without those that are voided now."""
+    x = citations.join(amendment_effects(amendments), on="summons_number", how="left")
+    x = x.withColumns({c: F.coalesce(F.col(f"_{c}.v"), F.col(c)) for c in AMENDED_FIELDS})
+    return x.where(~F.coalesce(F.col("_void.v"), F.lit(False))).select(*citations.columns)
+
+
 def apply_ticket_amendments(tickets: DataFrame, amendments: DataFrame) -> DataFrame:
     return apply_effects(distinct_citations(tickets), amendment_effects(amendments))
 

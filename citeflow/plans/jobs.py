@@ -16,11 +16,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.operators.dedup import dedup_audit
+from citeflow.operators.aggregates import count_by
+from citeflow.operators.dedup import dedup_audit, deduplicate
 from citeflow.plans import reports
-from citeflow.plans.prepare import prepare_tickets
-from citeflow.session import fresh_path, remove_staged, stage_at
+from citeflow.plans.amendments import current_citations, distinct_citations
+from citeflow.plans.prepare import IDENTITY, parse_tickets, prepare_tickets
+from citeflow.session import fresh_path, remove_staged, stage, stage_at
+from citeflow.sinks.bulk_files import write_bulk_files
 from citeflow.sinks.publish import publish, read_published
+from citeflow.sources.csv_lines import BAD, bind_fields, classify_lines, ingest_ticket_lines
 
 log = logging.getLogger(__name__)
 
@@ -126,3 +130,64 @@ def agency_job(spark: SparkSession, tickets: DataFrame, lookup: DataFrame, targe
         if verbose:
             reports.top_agency_county(prepared, lookup, preview).show(preview, truncate=False)
     return read_published(spark, "agency_daily_stats", target)
+
+
+def bulk_files_job(spark: SparkSession, tickets: DataFrame, lookup: DataFrame, target: str, datasets=DATASETS) -> DataFrame:
+    """Write the datasets as bulk-load files of search indices; one row per index
+    and field with the number of documents and of those that have the field."""
+    with staged_prepared(spark, tickets) as prepared:
+        rows = [row for name in datasets for row in write_bulk_files(_build(name, prepared, lookup), name, target)]
+    return spark.createDataFrame(rows, "index_name string, field string, documents bigint, filled bigint")
+
+
+def nightly_records(spark: SparkSession, tickets: DataFrame, lines: DataFrame, amendments: DataFrame, target: str) -> DataFrame:
+    """One record per citation number: as delivered, or else as in the first line
+    of the CSV exports that has it, with amendments applied and without voided
+    citations.  Lines that can't be used are published as ``unusable_lines``."""
+    path = fresh_path(spark, "classified-lines")
+    classified = stage_at(spark, classify_lines(lines), path)
+    exported = bind_fields(classified)
+    nameless = exported.where("summons_number is null").select("file_name", "line_number")
+    bad = classified.where(F.col("outcome").isin(*BAD)).select("file_name", "line_number", "line", F.col("outcome").alias("reason"))
+    publish(bad.unionByName(classified.join(nameless, on=["file_name", "line_number"]).select(
+        "file_name", "line_number", "line", F.lit("no_summons_number").alias("reason"))), "unusable_lines", target)
+    delivered = distinct_citations(tickets).drop("source_file", "loaded_at")
+    first = deduplicate(exported.where("summons_number is not null"), ["summons_number"], ["file_name", "line_number"])
+    new = first.join(delivered.select("summons_number"), on="summons_number", how="left_anti")
+    records = current_citations(delivered.unionByName(new.select(*delivered.columns)), amendments)
+    records = stage(spark, records, "nightly-records")
+    remove_staged(spark, path)
+    return records
+
+
+def nightly_refresh_job(spark: SparkSession, tickets: DataFrame, lines: DataFrame, amendments: DataFrame, lookup: DataFrame,
+                        target: str) -> DataFrame:
+    """Publish all nine datasets from the records of :func:`nightly_records`; one
+    row per dataset with its rows and the sum of its counts, if it has any."""
+    written = publish_reports(spark, nightly_records(spark, tickets, lines, amendments, target), lookup, target)
+    totals = []
+    for name, rows in written.collect():
+        dataset = read_published(spark, name, target)
+        total = dataset.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0] if "count" in dataset.columns else None
+        totals.append((name, rows, total))
+    return spark.createDataFrame(totals, "dataset string, rows_written bigint, total_count bigint")
+
+
+def csv_tickets_job(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Publish the tickets of CSV exports, prepared like delivered ones, as
+    ``csv_tickets``; one row per file with its parsed lines, the different tickets
+    among them, and those that no file with a smaller name has."""
+    path, parsed_path = fresh_path(spark, "csv-tickets"), fresh_path(spark, "csv-lines")
+    good = stage_at(spark, ingest_ticket_lines(lines), parsed_path)
+    prepared = stage_at(spark, prepare_tickets(good, earliest=["file_name"]), path)
+    publish(prepared.drop("first_file_name"), "csv_tickets", target)
+    identities = parse_tickets(good).select("file_name", *IDENTITY).distinct()
+    counts = [count_by(good, ["file_name"], "parsed_rows"), count_by(identities, ["file_name"], "distinct_tickets"),
+              count_by(prepared.withColumnRenamed("first_file_name", "file_name"), ["file_name"], "new_tickets")]
+    out = lines.select("file_name").distinct()
+    for count in counts:
+        out = out.join(count, on="file_name", how="left")
+    out = stage(spark, out.na.fill(0), "csv-ticket-counts")
+    remove_staged(spark, path)
+    remove_staged(spark, parsed_path)
+    return out

@@ -15,7 +15,7 @@ from citeflow.plans.prepare import prepare_tickets
 from citeflow.session import fresh_path
 from citeflow.sources.lookups import read_agency_codes
 from citeflow.sources import csv_lines
-from citeflow.sources.tables import read_amendments, read_csv_lines, read_tickets
+from citeflow.sources.tables import read_amendments, read_csv_lines, read_csv_reexports, read_tickets
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,3 +354,19 @@ def plates_in_two_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_count_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.monthly_count_completeness(read_tickets(spark, data_dir))
+
+
+def search_index_bulk_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.bulk_files_job(spark, read_tickets(spark, data_dir), read_agency_codes(spark, data_dir),
+                               fresh_path(spark, "bulk-files"))
+
+
+def nightly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.nightly_refresh_job(spark, read_tickets(spark, data_dir), read_csv_lines(spark, data_dir),
+                                    read_amendments(spark, data_dir), read_agency_codes(spark, data_dir),
+                                    fresh_path(spark, "published"))
+
+
+def csv_ingest_dedup_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_csv_lines(spark, data_dir).unionByName(read_csv_reexports(spark, data_dir))
+    return jobs.csv_tickets_job(spark, lines, fresh_path(spark, "published"))

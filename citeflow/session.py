@@ -43,6 +43,18 @@ def local_session(cores: int | str = "*", app: str = "citeflow", shuffle_partiti
     return spark
 
 
+def job_session(app: str = "citeflow") -> SparkSession:
+    """The session for a command line job, on the master that ``spark-submit``, the
+    environment or Spark's own defaults name.  Settings given there win over
+    the recommended ones."""
+    spark = SparkSession.builder.appName(app).getOrCreate()
+    given = dict(spark.sparkContext.getConf().getAll())
+    for name, value in RECOMMENDED_CONF.items():
+        if name not in given:
+            spark.conf.set(name, value)
+    return spark
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
@@ -75,17 +87,25 @@ def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage (a lost executor rereads files instead of repeating
     the work), fixes values that depend on row order, and gives later joins a
     plain shuffle on that side, which adaptive execution can split when one
-    key is very frequent.
+    key is very frequent.  The table goes when the application ends.
     """
     return stage_at(spark, df, fresh_path(spark, label))
 
 
 def stage_at(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
+    files, place = file_system(spark, path)
+    files.deleteOnExit(place)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def remove_staged(spark: SparkSession, path: str) -> None:
     """Removes a table that this run wrote under ``fresh_path``."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    files, place = file_system(spark, path)
+    files.delete(place, True)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as one of its own."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place

@@ -42,3 +42,7 @@ def read_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ticket_csv_lines")
+
+
+def read_csv_reexports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ticket_csv_reexports")
