@@ -16,10 +16,11 @@ SEGMENTS = 64
 PROBES = 5
 
 
-def collect_filter(rows: DataFrame, bits: int, hashes: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+def collect_filter(rows: DataFrame, bits: int, hashes: Callable[[pd.DataFrame], np.ndarray],
+                   segments: int = SEGMENTS) -> np.ndarray:
     """Packed bits, one row for each segment, of the ``hashes`` that each group
     of ``rows`` (with a column ``segment``) stands for."""
-    width = bits // SEGMENTS
+    width = bits // segments
 
     def fill(part: pd.DataFrame) -> pd.DataFrame:
         found, h = np.zeros(width, bool), hashes(part)
@@ -29,7 +30,7 @@ def collect_filter(rows: DataFrame, bits: int, hashes: Callable[[pd.DataFrame],
             h = h + step
         return pd.DataFrame({"segment": part["segment"][:1], "bits": [np.packbits(found).tobytes()]})
 
-    out = np.zeros((SEGMENTS, width // 8), np.uint8)
+    out = np.zeros((segments, width // 8), np.uint8)
     for r in rows.groupBy("segment").applyInPandas(fill, "segment long, bits binary").toLocalIterator():
         out[r["segment"]] = np.frombuffer(r["bits"], np.uint8)
     return out
