@@ -26,7 +26,7 @@ from fractions import Fraction
 from itertools import permutations
 from math import comb, factorial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeflow.llm.words import SPACE
@@ -59,11 +59,11 @@ def failed_sets(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: st
     rows = rows.join(marks, on="id", how="left").groupBy("id", *alike).agg(F.count(F.lit(1)).alias("n"))
     # A row for each text, part and label: its documents, and those of them with the smallest id.
     texts = rows.groupBy(*alike).agg(F.sum("n").alias("n"), F.min(F.struct(F.col("id").isNull(), "id", "n")).alias("least"))
-    ids = texts.groupBy("digest").agg(F.min("least").alias("first"))
+    texts = texts.withColumn("first", F.min("least").over(Window.partitionBy("digest")))
     first = F.when(F.col("least.id").eqNullSafe(F.col("first.id")), F.col("least.n")).otherwise(0)
     split = F.array(F.struct(F.col("failed"), first.alias("n")),
                     F.struct((F.col("failed") + (1 << FILTERS.index("E"))).alias("failed"), (F.col("n") - first).alias("n")))
-    split = texts.join(ids, on="digest").select("part", "quality", "toxic", F.inline(split))
+    split = texts.select("part", "quality", "toxic", F.inline(split))
     return split.groupBy("part", "failed").agg(
         F.sum("n").alias("n"), *(F.coalesce(F.sum(F.when(F.col(c) == 1, F.col("n"))), F.lit(0)).alias(name)
                                  for c, name in (("quality", "good"), ("toxic", "toxic"))))

@@ -8,7 +8,9 @@ how many repositories and with how many owners does the same value occur?  A
 value that many owners have is a copied example; one that stays with an owner
 or two looks live.  Live-looking candidates are reported as well; copied
 candidates are not.  Base findings are always reported, with the same verdict
-beside them.
+beside them.  Masking is more careful: it leaves values that don't look random,
+such as code, and long hexadecimal numbers that nothing assigns to a secret, such
+as commit hashes and digits.
 
 Only hashes of values leave the scan.  Null texts have no findings; null
 repositories and owners count as one each.
@@ -26,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeflow.llm.words import small_slices
+from citeflow.llm.words import free_name, small_slices
 from citeflow.session import stage
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -67,13 +69,19 @@ def find_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-SPANS = "array<struct<start:int,end:int,kind:int,value:long>>"
-_ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()), ("value", pa.int64())]))
+def is_secret(kind: int, value: str) -> bool:
+    """Whether a finding is to be masked."""
+    return KINDS[kind] in ("access", "owned") or KINDS[kind] == "assign" and _random_looking(value)
+
+
+SPANS = "array<struct<start:int,end:int,kind:int,value:long,secret:boolean>>"
+_ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()), ("value", pa.int64()),
+                                     ("secret", pa.bool_())]))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_slices(batches, "text"):
-        spans = [[{"start": s, "end": e, "kind": k, "value": xxhash.xxh64_intdigest(v) - (1 << 63)}
+        spans = [[{"start": s, "end": e, "kind": k, "value": xxhash.xxh64_intdigest(v) - (1 << 63), "secret": is_secret(k, v)}
                   for s, e, k, v in find_spans(text.as_py() or "")] for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(spans, _ARROW_SPANS)],
                                          [*batch.schema.names[:-1], "spans"])
@@ -82,7 +90,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def scan_secrets(spark: SparkSession, docs: DataFrame, repository: F.Column, owner: F.Column, id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """(id, key, spans) of every text; ``key`` is the text's hash.  Each span has
-    start, end (code points, end exclusive), kind (a place in KINDS) and live."""
+    start, end (code points, end exclusive), kind (a place in KINDS), live, and secret
+    if it is to be masked."""
     rows = docs.select(F.col(id).cast("long").alias("id"), F.xxhash64(text).alias("key"),
                        repository.cast("string").alias("repository"), owner.cast("string").alias("owner"),
                        F.col(text).alias("text"))
@@ -98,8 +107,8 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, repository: F.Column, own
     live = (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= 2 * MAX_OWNERS)
     judged = (spans.join(spread, on="value").withColumn("live", live)
               .where((F.col("span.kind") < KINDS.index("owned")) | F.col("live")).groupBy("row")
-              .agg(F.sort_array(F.collect_list(F.struct("span.start", "span.kind", "span.end", "live"))).alias("spans")))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,live:boolean>>")
+              .agg(F.sort_array(F.collect_list(F.struct("span.start", "span.kind", "span.end", "live", "span.secret"))).alias("spans")))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,live:boolean,secret:boolean>>")
     return found.select("row", "id", "key").join(judged, on="row", how="left").select(
         "id", "key", F.coalesce("spans", none).alias("spans"))
 
@@ -119,15 +128,15 @@ def mask(text: str, spans: list[dict]) -> str:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, repository: F.Column, owner: F.Column, id: str = "doc_id",
                  text: str = "text") -> DataFrame:
-    """``docs`` with all findings masked; other columns and clean texts stay as they are."""
-    spans = (scan_secrets(spark, docs, repository, owner, id, text).where(F.size("spans") > 0)
-             .select(F.col("id").alias("_id"), F.col("key").alias("_key"), "spans").dropDuplicates(["_id", "_key"])
-             .withColumnRenamed("spans", "_spans"))
-    same = F.col(id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key"))
+    """``docs`` with all secrets masked; other columns and clean texts stay as they are."""
+    spans = (scan_secrets(spark, docs, repository, owner, id, text)
+             .select("id", "key", F.filter("spans", lambda s: s["secret"]).alias("spans")).where(F.size("spans") > 0)
+             .dropDuplicates(["id", "key"]).select(F.struct("id", "key", "spans").alias(mark := free_name(docs, "secrets"))))
+    same = F.col(id).cast("long").eqNullSafe(F.col(f"{mark}.id")) & (F.xxhash64(text) == F.col(f"{mark}.key"))
 
     @F.pandas_udf("string")
     def masked(texts, found):
         return texts.combine(found, lambda t, s: t if s is None else mask(t, s))
 
-    dirty = F.when(F.col("_spans").isNotNull(), masked(F.col(text), F.col("_spans"))).otherwise(F.col(text))
+    dirty = F.when(F.col(mark).isNotNull(), masked(F.col(text), F.col(f"{mark}.spans"))).otherwise(F.col(text))
     return docs.join(spans, same, "left").withColumn(text, dirty).select(docs.columns)

@@ -9,7 +9,8 @@ another number of shards, most rows stay where they are.
 
 Only the number of rows in each cell reaches the driver, which plans the
 overflow for whole stretches of a cell.  Rows without a key share one cell;
-neither they nor a key with many rows are a burden to a single task.
+neither they nor a key with many rows are a burden to a single task.  An empty
+table gives no rows.
 """
 
 from __future__ import annotations
@@ -20,21 +21,28 @@ from pyspark.sql import functions as F
 
 from citeflow.llm.running_totals import with_total_before
 
-CELLS = 4096
 NODES = 64
+#: Cells for each node; with few, rows near a node change shards where the number of cells grows.
+CELLS_A_NODE = 8
+LEAST_CELLS = 16384
+
+
+def cell_bits(shards: int) -> int:
+    """So many bits of a hash, the highest, name a cell."""
+    return max(CELLS_A_NODE * NODES * shards - 1, LEAST_CELLS - 1).bit_length()
 
 
 def ring(shards: int) -> list[int]:
     """The shard of each cell: that of the next virtual node clockwise."""
-    nodes: dict[int, int] = {}
+    bits, nodes = cell_bits(shards), {}
     for node in range(NODES):
         for shard in range(shards):
-            cell = xxhash.xxh64_intdigest(f"{shard}/{node}") % CELLS
+            cell = xxhash.xxh64_intdigest(f"{shard}/{node}") >> 64 - bits
             while cell in nodes:
-                cell = (cell + 1) % CELLS
+                cell = (cell + 1) % (1 << bits)
             nodes[cell] = shard
-    owners, owner = [0] * CELLS, nodes[min(nodes)]
-    for cell in reversed(range(CELLS)):
+    owners, owner = [0] * (1 << bits), nodes[min(nodes)]
+    for cell in reversed(range(1 << bits)):
         owner = owners[cell] = nodes.get(cell, owner)
     return owners
 
@@ -45,6 +53,7 @@ def plan(counts: dict[int, int], shards: int) -> list[tuple[int, int, int, int,
     owners, total = ring(shards), sum(counts.values())
     room = [total // shards + (s < total % shards) for s in range(shards)]
     taken, out, over = [0] * shards, [], []
+    after = list(range(1, len(owners))) + [0]
 
     def take(cell: int, start: int, end: int, shard: int) -> int:
         n = min(end - start, room[shard] - taken[shard])
@@ -53,24 +62,35 @@ def plan(counts: dict[int, int], shards: int) -> list[tuple[int, int, int, int,
             taken[shard] += n
         return start + n
 
-    for cell in range(CELLS):
-        n = counts.get(cell, 0)
+    def with_room(cell: int) -> int:
+        """The first cell from this one on whose shard has room; full ones on the way are skipped from then on."""
+        way = []
+        while taken[owners[cell]] == room[owners[cell]]:
+            way.append(cell)
+            cell = after[cell]
+        for full in way:
+            after[full] = cell
+        return cell
+
+    for cell, n in sorted(counts.items()):
         over.append((cell, take(cell, 0, n, owners[cell]), n))
     for cell, start, end in over:
-        at = cell
         while start < end:
-            at = (at + 1) % CELLS
-            start = take(cell, start, end, owners[at])
+            start = take(cell, start, end, owners[with_room(cell)])
     return out
 
 
 def assign_shards(spark: SparkSession, rows: DataFrame, shards: int, key: str) -> DataFrame:
-    """Adds ``shard`` and ``slot``, the row's place in its shard from 0 on, to ``rows``."""
-    hashed = rows.withColumn("_hash", F.xxhash64(key)).withColumn("_cell", F.pmod(F.col("_hash"), F.lit(CELLS)).cast("int"))
+    """Adds ``shard`` and ``slot``, the row's place in its shard from 0 on, to ``rows``; columns of these names are replaced."""
+    rows = rows.select("*", F.xxhash64(key).alias("_hash")).drop("shard", "slot")
+    hashed = rows.withColumn("_cell", F.shiftrightunsigned("_hash", 64 - cell_bits(shards)).cast("int"))
     placed = with_total_before(spark, hashed, "_cell", F.lit(1).cast("long"), ["_hash"], "_at")
-    counts = {r["_cell"]: r["count"] for r in placed.groupBy("_cell").count().collect()}  # CELLS rows at most
-    stretches = spark.createDataFrame(plan(counts, shards), "cell int, start long, end long, shard int, first long")
-    mine = (F.col("_cell") == F.col("cell")) & (F.col("_at") >= F.col("start")) & (F.col("_at") < F.col("end"))
+    # At most a row for each cell; their number depends on the shards alone.
+    counts = {r["_cell"]: r["count"] for r in placed.groupBy("_cell").count().collect()}
+    stretches = spark.createDataFrame([(s,) for s in plan(counts, shards)],
+                                      "_stretch struct<cell:int,start:long,end:long,shard:int,slot:long>")
+    to = lambda name: F.col(f"_stretch.{name}")
+    mine = (F.col("_cell") == to("cell")) & (F.col("_at") >= to("start")) & (F.col("_at") < to("end"))
     # At most a row for each cell and one more for each time that a shard fills up.
     return placed.join(F.broadcast(stretches), mine).select(
-        *rows.columns, "shard", (F.col("first") + F.col("_at") - F.col("start")).alias("slot"))
+        *rows.drop("_hash").columns, to("shard").alias("shard"), (to("slot") + F.col("_at") - to("start")).alias("slot"))
