@@ -6,6 +6,11 @@
 The stages run in the order of ``STAGES``.  Each gets all that the one before it
 kept, and its result is written to the shared work folder and read again.  All
 but the last return the columns of ``documents``.
+
+Null texts count as empty: the quality rules reject them, like other short texts.
+Rows that are equal in every column are near duplicates, and the first by id
+stays; of several rows with its id and text, one does.  Texts are worked on
+whole.  An empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -21,8 +26,9 @@ from citeflow.session import stage
 
 def _chosen(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     """Joins ``docs`` with ``rows`` (id, key and others) by id and the text's hash."""
-    rows = rows.withColumnsRenamed({"id": "_id", "key": "_key"})
-    return docs.join(rows, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), how)
+    mark = F.struct(*rows.columns).alias("_chosen")
+    return docs.join(rows.select(mark), F.col("doc_id").eqNullSafe(F.col("_chosen.id")) & (
+        F.xxhash64("text") == F.col("_chosen.key")), how)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = simhash.near_duplicates(spark, docs)
     first = groups.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
     kept = _chosen(docs, first.select("first.id", "first.key"), "inner")
-    return kept.dropDuplicates(["_id", "_key"]).select(docs.columns)
+    return kept.dropDuplicates(["_chosen"]).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +53,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document appears as often as the mix of sources takes it."""
-    copies = mixing.mix_sources(spark, docs).groupBy("id", "key").agg(F.sum("copies").alias("_copies"))
-    taken = _chosen(docs, copies.where("_copies > 0"), "inner").dropDuplicates(["_id", "_key"])
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    copies = mixing.mix_sources(spark, docs).groupBy("id", "key").agg(F.sum("copies").alias("copies"))
+    taken = _chosen(docs, copies.where("copies > 0"), "inner").dropDuplicates(["_chosen"])
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_chosen.copies"))).alias("_copy")).drop("_copy")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
