@@ -35,9 +35,9 @@ from citeflow.llm.bloom import collect_filter, held
 from citeflow.llm.words import mix, small_slices, text_bytes, word_hashes
 from citeflow.session import stage
 
-#: Bits of the largest filter that is broadcast; with so many a key, 2% of the probes hit by chance.
+#: Bits of the largest filter that is broadcast; with so many a key, 1 in 1900 probes and 1 in 70 windows hit by chance.
 FILTER_BITS = 1 << 30
-BITS_A_KEY = 8
+BITS_A_KEY = 20
 SEGMENT_BITS = 1 << 22
 LAST = (1 << 63) - 1
 _ROOT = 0x9E3779B97F4A7C15
