@@ -54,12 +54,16 @@ def agency_daily_anomalies(prepared: DataFrame, sigmas: float = 3.0) -> DataFram
 
 
 def agency_county_cube(prepared: DataFrame) -> DataFrame:
-    x = with_county(agency_tickets(prepared))
-    c = x.cube("issuing_agency", "county_normalized").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.grouping("issuing_agency").alias("_ga"), F.grouping("county_normalized").alias("_gc"))
-    return c.select("issuing_agency", "county_normalized", (F.col("_ga") == 1).alias("agency_total"),
-                    (F.col("_gc") == 1).alias("county_total"), "count")
+    """Tickets per agency and county, per agency, per county, and of all; the last row exists without tickets too."""
+    pairs = count_by(with_county(agency_tickets(prepared)), ["issuing_agency", "county_normalized"])
+    sums = pairs.groupingSets([["issuing_agency", "county_normalized"], ["issuing_agency"], ["county_normalized"]],
+                              "issuing_agency", "county_normalized").agg(
+        F.sum("count").alias("count"), (F.grouping("issuing_agency") == 1).alias("agency_total"),
+        (F.grouping("county_normalized") == 1).alias("county_total"))
+    total = pairs.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count")).select(
+        F.lit(None).cast("string").alias("issuing_agency"), F.lit(None).cast("string").alias("county_normalized"),
+        F.lit(True).alias("agency_total"), F.lit(True).alias("county_total"), "count")
+    return sums.select(*total.columns).unionByName(total)
 
 
 def agency_hourly_profile(prepared: DataFrame) -> DataFrame:

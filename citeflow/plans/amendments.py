@@ -17,16 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.operators.dedup import deduplicate
-from citeflow.streaming.tables import ReplaceByKeyTable
+from citeflow.sinks.publish import upsert
 
 AMENDED_FIELDS = ("plate_id", "street_name", "violation_code", "issuing_agency")
 ACTIONS = ("CORRECT", "VOID", "REINSTATE")
-CITATION_STATE = ("summons_number bigint, plate_id string, street_name string, violation_code string, "
-                  "issuing_agency string, is_voided boolean, amendments_applied bigint, last_amended_at timestamp_ntz")
 
 
 def distinct_citations(tickets: DataFrame) -> DataFrame:
@@ -86,13 +84,10 @@ def apply_ticket_amendments(tickets: DataFrame, amendments: DataFrame) -> DataFr
     return apply_effects(distinct_citations(tickets), amendment_effects(amendments))
 
 
-def merge_amendments(spark: SparkSession, tickets: DataFrame, amendments: DataFrame, path: str) -> DataFrame:
-    """Upserts the current state of each citation into the table at ``path``, by
-    ``summons_number``, and returns the table.  Citations that are as the table
-    has them aren't written, so a rerun with the same feed changes nothing."""
-    table = ReplaceByKeyTable(spark, path, CITATION_STATE, ["summons_number"])
-    table.merge(apply_ticket_amendments(tickets, amendments))
-    return table.read()
+def merge_amendments(tickets: DataFrame, amendments: DataFrame, target: str) -> DataFrame:
+    """Upserts the current state of each citation into the dataset ``citations``
+    under ``target``, by ``summons_number``, and returns the dataset."""
+    return upsert(apply_ticket_amendments(tickets, amendments), ["summons_number"], "citations", target)
 
 
 def amended_street_hotspots(tickets: DataFrame, amendments: DataFrame) -> DataFrame:

@@ -24,13 +24,17 @@ def weekday_hour_heatmap(prepared: DataFrame) -> DataFrame:
 
 
 def county_month_rollup(prepared: DataFrame) -> DataFrame:
-    x = with_county(prepared).select("county_normalized", F.year("issue_date").alias("year"),
-                                     F.month("issue_date").alias("month"))
-    g = x.groupingSets([["county_normalized", "year", "month"], ["county_normalized"], []],
-                       "county_normalized", "year", "month").agg(
-        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid"))
-    level = F.when(F.col("_gid") == 0, "county_month").when(F.col("_gid") == 3, "county").otherwise("all")
-    return g.select(level.alias("level"), "county_normalized", "year", "month", "count")
+    """Tickets per county and month, per county, and of all; the last row exists without tickets too."""
+    months = count_by(with_county(prepared).select("county_normalized", F.year("issue_date").alias("year"),
+                                                   F.month("issue_date").alias("month")), ["county_normalized", "year", "month"])
+    none = F.lit(None)
+    counties = months.groupBy("county_normalized").agg(F.sum("count").alias("count"))
+    total = months.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"))
+    return months.select(F.lit("county_month").alias("level"), "*").unionByName(
+        counties.select(F.lit("county").alias("level"), "county_normalized", none.cast("int").alias("year"),
+                        none.cast("int").alias("month"), "count")).unionByName(
+        total.select(F.lit("all").alias("level"), none.cast("string").alias("county_normalized"), none.cast("int").alias("year"),
+                     none.cast("int").alias("month"), "count"))
 
 
 def daily_county_rolling(prepared: DataFrame, first=FISCAL_YEAR_START, last=FISCAL_YEAR_END,

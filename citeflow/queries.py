@@ -238,7 +238,7 @@ def plate_ticket_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plate_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offenders_plans.merge_attribute_history(spark, offenders(spark, data_dir), fresh_path(spark, "plate-history"))
+    return offenders_plans.merge_attribute_history(offenders(spark, data_dir), fresh_path(spark, "plate-history"))
 
 
 def repeat_offender_vehicle_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +292,7 @@ def csv_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Citations and amendments.
 
 def apply_ticket_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return amendments.merge_amendments(spark, read_tickets(spark, data_dir), read_amendments(spark, data_dir),
+    return amendments.merge_amendments(read_tickets(spark, data_dir), read_amendments(spark, data_dir),
                                        fresh_path(spark, "citations"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from citeflow.plans.amendments import merge_amendments
 from citeflow.plans.offenders import merge_attribute_history
+from citeflow.sinks.publish import read_published
 from citeflow.sources.csv_lines import ingest_files
 from citeflow.sources.tables import TICKET_SCHEMA
 from citeflow.streaming.amendments import AMENDMENT_SCHEMA, AmendmentMerge
@@ -28,20 +29,18 @@ def citations(spark, *numbers):
         f'{{"summons_number": {n}, "plate_id": "P{n}", "street_name": "Oak", "loaded_at": "2014-03-01T00:00:00"}}' for n in numbers))
 
 
-def last_batch_rows(spark, path, batch):
-    return spark.read.parquet(f"{path}/_batch={batch}").count()
-
-
 def test_amendments_are_merged_by_citation(spark):
     path = tempfile.mkdtemp(prefix="citations-")
     tickets = citations(spark, 7, 8, "null")
-    state = {r.summons_number: r.is_voided for r in merge_amendments(spark, tickets, rows(spark, AMENDMENT_SCHEMA, VOID), path).collect()}
+    state = {r.summons_number: r.is_voided for r in merge_amendments(tickets, rows(spark, AMENDMENT_SCHEMA, VOID), path).collect()}
     assert state == {7: True, 8: False, None: False}
     feed = rows(spark, AMENDMENT_SCHEMA, VOID, CORRECT)
-    for batch, written in ((1, 1), (2, 0)):
-        got = {r.summons_number: (r.street_name, r.is_voided) for r in merge_amendments(spark, tickets, feed, path).collect()}
+    for _ in range(2):
+        got = {r.summons_number: (r.street_name, r.is_voided) for r in merge_amendments(tickets, feed, path).collect()}
         assert got == {7: ("Oak", True), 8: ("Elm", False), None: ("Oak", False)}
-        assert last_batch_rows(spark, path, batch) == written
+    # Citations that a later run doesn't have stay.
+    merge_amendments(citations(spark, 9), feed, path)
+    assert {r.summons_number for r in read_published(spark, "citations", path).collect()} == {7, 8, 9, None}
 
 
 def test_an_amendment_waits_for_its_citation(spark):
@@ -59,12 +58,11 @@ def test_a_new_period_closes_the_current_one(spark):
     path = tempfile.mkdtemp(prefix="history-")
     tickets = [("P1", "PAS", "FORD", "2014-03-05T09:00:00Z"), ("P2", "PAS", "FORD", "2014-03-05T09:00:00Z")]
     schema = "plate_id string, plate_type string, vehicle_make string, violation_iso_timestamp string"
-    merge_attribute_history(spark, spark.createDataFrame(tickets, schema), path)
+    merge_attribute_history(spark.createDataFrame(tickets, schema), path)
     tickets.append(("P1", "COM", "FORD", "2014-04-01T09:00:00Z"))
-    got = merge_attribute_history(spark, spark.createDataFrame(tickets, schema), path).collect()
+    got = merge_attribute_history(spark.createDataFrame(tickets, schema), path).collect()
     assert sorted((r.plate_id, r.plate_type, r.is_current, r.valid_to is None) for r in got) == [
         ("P1", "COM", True, True), ("P1", "PAS", False, False), ("P2", "PAS", True, True)]
-    assert last_batch_rows(spark, path, 1) == 2
 
 
 def test_ingestion_keeps_bad_lines_and_counts(spark):

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from citeflow.functions.dates import iso_text_to_timestamp, start_of_hour
 from citeflow.operators.aggregates import keep_frequent
 from citeflow.operators.components import connected_components
+from citeflow.plans.agency import agency_county_cube
+from citeflow.plans.calendar import county_month_rollup
 from citeflow.plans.export import export_by_month
 from citeflow.plans.models import first_two_ticket_features
+from citeflow.plans.prepare import prepare_tickets
 from citeflow.sinks.publish import publish, read_published
 from citeflow.sources.csv_files import read_tickets_csv
 from citeflow.sources.csv_lines import classify_lines, ingest_ticket_lines
+from citeflow.sources.tables import TICKET_SCHEMA
 from citeflow.streaming.deliveries import DeliveryPipeline
 
 
@@ -69,6 +73,26 @@ def test_csv_files_are_bound_by_their_own_header(spark):
     assert got == {"P1": (7, 'Main\n"St"', None), "P2": (None, " Side St ", "RED")}
 
 
+def test_large_csv_files_are_read_by_many_tasks(spark, settings):
+    settings(spark_sql_files_maxPartitionBytes="64k")
+    folder = tempfile.mkdtemp(prefix="csv-")
+    for name, more in (("plain", ""), ("broken", '5000,"two\nlines",PAS,yes\n')):
+        with open(os.path.join(folder, name + " 1.csv"), "w", encoding="utf-8") as f:
+            f.write("Violation Code,Street Name,Plate Type,Vehicle Year\n" + "".join(f"{i},Elm,{i}.5,\n" for i in range(20000)) + more)
+    plain = read_tickets_csv(spark, folder + "/plain 1.csv", infer_schema=True)
+    assert plain.rdd.getNumPartitions() > 3 and plain.where("street_name = 'Elm'").count() == 20000
+    kinds = dict(plain.dtypes)
+    assert (kinds["violation_code"], kinds["plate_type"], kinds["street_name"], kinds["vehicle_year"]) == ("int", "double", "string", "string")
+    both = read_tickets_csv(spark, folder)
+    assert both.count() == 40001 and both.where("street_name = 'two\nlines'").count() == 1
+
+
+def test_totals_without_tickets(spark):
+    none = prepare_tickets(spark.createDataFrame([], TICKET_SCHEMA))
+    assert [tuple(r) for r in county_month_rollup(none).collect()] == [("all", None, None, None, 0)]
+    assert [tuple(r) for r in agency_county_cube(none).collect()] == [(None, None, True, True, 0)]
+
+
 def test_times_in_the_missing_hour(spark, settings):
     settings(spark_sql_session_timeZone="America/New_York")
     time = iso_text_to_timestamp(F.lit("2014-03-09T02:30:00Z"))
