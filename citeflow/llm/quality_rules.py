@@ -2,18 +2,22 @@
 
 Fixed rules reject texts that are very short or repeat themselves.  The others
 are described by five numbers: word length, and the shares of symbols, of
-repeated lines, of repeated word windows and of words equal to the one before, each transformed so that ordinary
-texts spread evenly.  The centre and covariance of these vectors are estimated
-for each language and source by minimum covariance determinant: start from
-medians, keep the three quarters of the documents that lie closest, estimate
-again from these, and repeat.  Junk cannot pull such an estimate towards
-itself.  A document whose Mahalanobis distance from its group is beyond
-``LIMIT`` is rejected.
+repeated lines, of repeated word windows and of words equal to the one before,
+each transformed so that ordinary texts spread evenly.  For each language and
+source, the minimum covariance determinant gives centre and covariance of these
+vectors: among subsets of three quarters of the documents, it takes the one whose
+covariance has the smallest determinant, so junk cannot pull the estimate towards
+itself.  The search begins from three estimates on which far vectors have little
+weight.  Each is improved by steps that keep the documents closest to the last
+estimate and estimate again, and the smallest determinant wins.  A document whose
+squared Mahalanobis distance from its group is beyond ``LIMIT`` (more in small
+groups) is rejected.
 
 Groups of fewer than ``LEAST_GROUP`` documents share one estimate for their
-language; languages with fewer left share one for all; with fewer still, only
-the fixed rules hold.  Null languages and sources form groups like any other.
-Null and empty texts have no words and fail the fixed rules.
+language; languages with fewer left share one for all.  If these are fewer than
+``LEAST_POOL``, too few to estimate five numbers, only the fixed rules hold.  Null languages and sources form groups like any other.
+Null and empty texts have no words and fail the fixed rules.  An empty table gives
+an empty result.  Equal rows get equal results, one each.  Very long texts are read whole.
 
 All steps are DataFrame expressions.  The text is read once; each estimate is a
 map-side combined aggregate over a few numbers for each document.
@@ -30,16 +34,22 @@ from citeflow.session import stage
 WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # percent of the words
+#: Smaller groups are pooled: a handful of sources' junk could be most of them.
 LEAST_GROUP = 200
-STEPS = 3
+#: The last pool needs ten documents for each number that is estimated from them.
+LEAST_POOL = 50
+STEPS = 5
 KEPT_SHARE = 0.75
 #: Squared distance that one in ten thousand normally spread documents exceeds, with five numbers.
 LIMIT = 25.7
-#: Median of the squared distance for normally spread documents.
-MEDIAN_DISTANCE = 4.351
+#: Estimates from few documents vary, so a group of n has a limit of LIMIT * (1 + SMALL_GROUP / n).
+SMALL_GROUP = 50
+#: Covariance of normally spread vectors of five numbers, against that of the three quarters closest to their centre.
+WIDEN = 1.41
 #: The five numbers, and the least standard deviation that they are taken to have.  Word length spreads by about as
 #: much within a group; most texts repeat nothing, and there the least keeps a single repeated line from being an outlier.
 FEATURES = {"word_length": 0.03, "symbols": 0.05, "lines": 0.12, "windows": 0.12, "stutter": 0.05}
+PAIRS = [(a, b) for i, a in enumerate(FEATURES) for b in list(FEATURES)[:i + 1]]
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -79,16 +89,21 @@ def _features() -> list[Column]:
             F.sqrt(F.col("n_stutters") / (n + 50)).alias("stutter")]
 
 
-def _grouped(rows: DataFrame) -> DataFrame:
+def _grouped(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Adds ``group``: language and source, or what stands in for those that are too small; null if all are."""
     name = lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit("-"))
-    rows = rows.withColumn("group", F.concat_ws("/", name(F.col("lang")), name(F.col("source"))))
-    for wider in (name(F.col("lang")), F.lit("*"), F.lit(None).cast("string")):
-        sizes = rows.where("not base_failed").groupBy(F.col("group").alias("_group")).count().where(F.col("count") >= LEAST_GROUP)
-        rows = (rows.join(sizes, F.col("group") == F.col("_group"), "left")
-                .withColumn("group", F.when(F.col("_group").isNotNull(), F.col("group")).otherwise(wider))
-                .drop("_group", "count"))
-    return rows
+    parts = stage(spark, rows.where("not base_failed").groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source"))
+                  .agg(F.count("*").alias("size")), "quality-sizes")
+    parts = parts.withColumn("group", F.concat_ws("/", name(F.col("_lang")), name(F.col("_source"))))
+    for wider, least in ((name(F.col("_lang")), LEAST_GROUP), (F.lit("*"), LEAST_GROUP), (F.lit(None).cast("string"), LEAST_POOL)):
+        large = parts.groupBy(F.col("group").alias("_group")).agg(F.sum("size").alias("_size")).where(F.col("_size") >= least)
+        parts = (parts.join(large, F.col("group") == F.col("_group"), "left")
+                 .withColumn("group", F.when(F.col("_group").isNotNull(), F.col("group")).otherwise(wider))
+                 .drop("_group", "_size"))
+    # One row for each language and source: Spark broadcasts the table while it is small, so documents stay where they are.
+    parts = stage(spark, parts.drop("size"), "quality-parts")
+    return rows.join(parts, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left").drop(
+        "_lang", "_source")
 
 
 def _factors(covariance: dict[tuple[str, str], Column]) -> dict[tuple[str, str], Column]:
@@ -103,39 +118,66 @@ def _factors(covariance: dict[tuple[str, str], Column]) -> dict[tuple[str, str],
     return out
 
 
-def _with_distance(rows: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Adds the squared Mahalanobis distance of each row from its group's estimate."""
+def _with_distance(rows: DataFrame, shapes: DataFrame, *more: str) -> DataFrame:
+    """Adds the squared Mahalanobis distance of each row from its group's estimates, and columns ``more`` of these."""
     out, names = rows.join(shapes, on="group", how="left"), list(FEATURES)
     for i, a in enumerate(names):
         rest = F.col(a) - F.col(f"mid_{a}")
         for b in names[:i]:
             rest = rest - F.col(f"f_{a}_{b}") * F.col(f"z_{b}")
         out = out.withColumn(f"z_{a}", rest / F.col(f"f_{a}_{a}"))
-    return out.select(*rows.columns, sum(F.col(f"z_{a}") ** 2 for a in names).alias("distance"))
+    return out.select(*rows.columns, *more, sum(F.col(f"z_{a}") ** 2 for a in names).alias("distance"))
 
 
-def group_shapes(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of each group, from ``rows`` (group and the features)."""
+def _moments(rows: DataFrame) -> DataFrame:
+    """Means and covariances of the features for each group and start."""
+    return rows.groupBy("group", "start").agg(*(F.avg(a).alias(f"mid_{a}") for a in FEATURES), *(
+        F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in PAIRS))
+
+
+def _first_shapes(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Three estimates for each group on which far vectors have little weight.
+
+    Vectors are measured from the medians in units of the quartiles' spread.  Then
+    each number is bounded, or each vector gets the same length, or far vectors
+    move to the centre.
+    """
     names = list(FEATURES)
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[:i + 1]]
     thirds = rows.groupBy("group").agg(*(F.percentile_approx(a, [0.25, 0.5, 0.75], 1000).alias(a) for a in names))
-    shapes = thirds.select("group", *(F.col(a)[1].alias(f"mid_{a}") for a in names), *(
-        (F.greatest((F.col(a)[2] - F.col(a)[0]) / 1.35, F.lit(FEATURES[a])) if a == b else F.lit(0.0)).alias(f"f_{a}_{b}")
-        for a, b in pairs))
+    middles = stage(spark, thirds.select("group", *(F.col(a)[1].alias(f"mid_{a}") for a in names), *(
+        F.greatest((F.col(a)[2] - F.col(a)[0]) / 1.35, F.lit(FEATURES[a])).alias(f"s_{a}") for a in names)), "quality-middles")
+    scaled = rows.join(middles, on="group").select(
+        "group", *(((F.col(a) - F.col(f"mid_{a}")) / F.col(f"s_{a}")).alias(a) for a in names))
+    length = F.sqrt(sum(F.col(a) ** 2 for a in names))
+    forms = (F.tanh, lambda z: F.when(length > 0, z / length).otherwise(0.0),
+             lambda z: F.when(length <= len(names) ** 0.5, z).otherwise(0.0))
+    tamed = scaled.select("group", F.inline(F.array(*(
+        F.struct(F.lit(k).alias("start"), *(form(F.col(a)).alias(a) for a in names)) for k, form in enumerate(forms)))))
+    spread = _moments(tamed).drop(*(f"mid_{a}" for a in names)).join(middles, on="group")
+    return _shapes(spread, {(a, b): F.col(f"c_{a}_{b}") * F.col(f"s_{a}") * F.col(f"s_{b}") for a, b in PAIRS})
+
+
+def _shapes(moments: DataFrame, covariance: dict[tuple[str, str], Column]) -> DataFrame:
+    """Centre and Cholesky factor of each group and start, and the logarithm of the factor's determinant."""
+    factors = _factors({(a, b): c + (FEATURES[a] ** 2 if a == b else 0) for (a, b), c in covariance.items()})
+    return moments.select("group", "start", *(f"mid_{a}" for a in FEATURES), *(f.alias(f"f_{a}_{b}") for (a, b), f in factors.items())
+                          ).withColumn("volume", sum(F.log(f"f_{a}_{a}") for a in FEATURES))
+
+
+def group_shapes(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Size, centre and Cholesky factor of each group, from ``rows`` (group and the features)."""
+    shapes = _first_shapes(spark, rows)
     for _ in range(STEPS):
         shapes = stage(spark, shapes, "quality-shapes")
-        far = _with_distance(rows, shapes)
-        limits = stage(spark, far.groupBy("group").agg(F.percentile_approx("distance", [0.5, KEPT_SHARE], 1000).alias("at")),
+        far = _with_distance(rows, shapes, "start")
+        limits = stage(spark, far.groupBy("group", "start").agg(F.percentile_approx("distance", KEPT_SHARE, 1000).alias("at")),
                        "quality-limits")
-        near = far.join(limits, on="group").where(F.col("distance") <= F.col("at")[1])
-        moments = near.groupBy("group").agg(*(F.avg(a).alias(f"mid_{a}") for a in names), *(
-            F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in pairs))
-        # The closest documents understate the spread of all.
-        widen = 1 / KEPT_SHARE ** 2
-        covariance = {(a, b): F.col(f"c_{a}_{b}") * widen + (FEATURES[a] ** 2 if a == b else 0) for a, b in pairs}
-        shapes = moments.select("group", *(f"mid_{a}" for a in names),
-                                *(f.alias(f"f_{a}_{b}") for (a, b), f in _factors(covariance).items()))
-    return stage(spark, shapes, "quality-shapes")
+        near = far.join(limits, on=["group", "start"]).where(F.col("distance") <= F.col("at"))
+        shapes = _shapes(_moments(near), {(a, b): F.col(f"c_{a}_{b}") * WIDEN for a, b in PAIRS})
+    shapes = stage(spark, shapes, "quality-shapes")
+    least = shapes.groupBy("group").agg(F.min_by(F.struct(*shapes.columns[1:]), F.struct("volume", "start")).alias("best"))
+    sizes = rows.groupBy("group").agg(F.count("*").alias("size"))
+    return stage(spark, least.select("group", "best.*").join(sizes, on="group"), "quality-shapes")
 
 
 def judge_documents(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -145,8 +187,8 @@ def judge_documents(spark: SparkSession, docs: DataFrame, id: str = "doc_id", te
                        F.col(source).cast("string").alias("source"), F.col(text).alias("text"))
     counts = text_statistics(rows).withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
-    rows = stage(spark, _grouped(stage(spark, counts.select("*", *_features()), "quality-counts")), "quality-groups")
+    rows = stage(spark, _grouped(spark, stage(spark, counts.select("*", *_features()), "quality-counts")), "quality-groups")
     shapes = group_shapes(spark, rows.where("not base_failed and group is not null").select("group", *FEATURES))
-    judged = _with_distance(rows, shapes)
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= LIMIT, F.lit(True))).drop(
-        "group", *FEATURES)
+    judged = _with_distance(rows, shapes, "size")
+    near = F.col("distance") <= LIMIT * (1 + SMALL_GROUP / F.col("size"))
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(near, F.lit(True))).drop("group", "size", *FEATURES)
