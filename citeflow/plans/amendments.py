@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeflow.operators.dedup import deduplicate
+from citeflow.operators.joins import with_agency_name
+from citeflow.plans.prepare import prepare_tickets
+from citeflow.plans.reports import offender_tickets, plate_ticket_counts
 from citeflow.sinks.publish import upsert
 
 AMENDED_FIELDS = ("plate_id", "street_name", "violation_code", "issuing_agency")
@@ -96,3 +99,29 @@ def amended_street_hotspots(tickets: DataFrame, amendments: DataFrame) -> DataFr
     state = apply_ticket_amendments(tickets, amendments).where(~F.col("is_voided"))
     counts = state.groupBy("street_name").agg(F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.col("count").desc(), F.col("street_name").asc_nulls_first())
+
+
+def agency_correction_rates(tickets: DataFrame, amendments: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Per agency that issued them, how many citations are voided now, or changed, or now another agency's."""
+    x = distinct_citations(tickets).join(amendment_effects(amendments), on="summons_number", how="left")
+    differs = {c: F.coalesce(F.col(f"_{c}.v") != F.col(c), F.col(f"_{c}.v").isNotNull()) for c in AMENDED_FIELDS}
+    voided = F.coalesce(F.col("_void.v"), F.lit(False))
+    changed = ~voided & F.greatest(*differs.values())
+    counts = x.groupBy("issuing_agency").agg(
+        F.count("*").alias("citations"), F.count_if(voided).alias("voided"), F.count_if(changed).alias("changed"),
+        F.count_if(changed & differs["issuing_agency"]).alias("reassigned"))
+    return with_agency_name(counts, agencies).select(
+        "issuing_agency", "agency_name", "citations", "voided", "changed", "reassigned",
+        (F.col("voided") / F.col("citations")).alias("share_voided"), (F.col("changed") / F.col("citations")).alias("share_changed"))
+
+
+def repeat_offender_corrections(tickets: DataFrame, amendments: DataFrame, minimum: int = 5) -> DataFrame:
+    """Plates with at least ``minimum`` tickets before or after amendments, and whether these add,
+    keep or remove them as repeat offenders."""
+    before = distinct_citations(tickets)
+    sides = {"count_before": before, "count_after": current_citations(before, amendments)}
+    parts = [plate_ticket_counts(offender_tickets(prepare_tickets(x))).withColumn("side", F.lit(name)) for name, x in sides.items()]
+    counts = parts[0].unionByName(parts[1]).groupBy("plate_id").agg(*(
+        F.coalesce(F.sum(F.when(F.col("side") == name, F.col("violation_count"))), F.lit(0)).alias(name) for name in sides))
+    was, stays = F.col("count_before") >= minimum, F.col("count_after") >= minimum
+    return counts.where(was | stays).withColumn("status", F.when(was & stays, "kept").when(stays, "added").otherwise("removed"))

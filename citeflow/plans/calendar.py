@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeflow.functions.county import OTHER_COUNTY
 from citeflow.functions.dates import FISCAL_YEAR_END, FISCAL_YEAR_START
 from citeflow.operators.aggregates import count_by
 from citeflow.plans.prepare import prepare_tickets, with_county, with_event_time
@@ -109,3 +110,24 @@ def monthly_count_completeness(tickets: DataFrame) -> DataFrame:
     months = Window.partitionBy("year", "month")
     known = F.sum("new_tickets").over(months.orderBy("load_month").rowsBetween(Window.unboundedPreceding, 0))
     return new.select("*", known.alias("known_tickets"), (known / F.sum("new_tickets").over(months)).alias("share_known"))
+
+
+def county_gap_fill(prepared: DataFrame) -> DataFrame:
+    """Tickets per county before and after those in OTHER move to the usual county of their street.
+
+    That is the county of more than half of the street's tickets outside OTHER.
+    Tickets are first counted by street and county; all else works on the counts."""
+    counts = count_by(with_county(prepared), ["street_name", "county_normalized"])
+    known = (F.col("county_normalized") != OTHER_COUNTY) & (F.col("street_name") != "")
+    usual = counts.where(known).groupBy("street_name").agg(
+        F.sum("count").alias("all"), F.max(F.struct("count", "county_normalized")).alias("most")).where("2 * most.count > all")
+    placed = counts.join(usual.select("street_name", F.col("most.county_normalized").alias("usual")), on="street_name", how="left")
+    moves = (F.col("county_normalized") == OTHER_COUNTY) & F.col("usual").isNotNull()
+    none = F.lit(0).cast("bigint")
+    sides = placed.select(F.inline(F.array(
+        F.struct("county_normalized", F.col("count").alias("reported"), none.alias("moved_in"), F.when(moves, none).otherwise(
+            F.col("count")).alias("count")),
+        F.struct(F.when(moves, F.col("usual")).otherwise(F.col("county_normalized")).alias("county_normalized"), none.alias("reported"),
+                 F.when(moves, F.col("count")).otherwise(none).alias("moved_in"),
+                 F.when(moves, F.col("count")).otherwise(none).alias("count")))))
+    return sides.groupBy("county_normalized").agg(*(F.sum(c).alias(c) for c in ("reported", "moved_in", "count")))

@@ -370,3 +370,24 @@ def nightly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_ingest_dedup_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_csv_lines(spark, data_dir).unionByName(read_csv_reexports(spark, data_dir))
     return jobs.csv_tickets_job(spark, lines, fresh_path(spark, "published"))
+
+
+def reoffence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offenders_plans.reoffence_curve(offenders(spark, data_dir))
+
+
+def violation_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offenders_plans.violation_code_pairs(offenders(spark, data_dir))
+
+
+def county_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.county_gap_fill(prepared(spark, data_dir))
+
+
+def agency_correction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return amendments.agency_correction_rates(read_tickets(spark, data_dir), read_amendments(spark, data_dir),
+                                              read_agency_codes(spark, data_dir))
+
+
+def repeat_offender_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return amendments.repeat_offender_corrections(read_tickets(spark, data_dir), read_amendments(spark, data_dir))
