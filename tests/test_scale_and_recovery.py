@@ -1,5 +1,6 @@
 """Behaviour that only shows with hot keys, long values, odd zones, replays and failed writes."""
 
+import datetime
 import os
 import tempfile
 
@@ -10,14 +11,16 @@ from citeflow.functions.dates import iso_text_to_timestamp, start_of_hour
 from citeflow.operators.aggregates import keep_frequent
 from citeflow.operators.components import connected_components
 from citeflow.plans.agency import agency_county_cube
+from citeflow.plans.audits import dedup_collision_report, duplicate_deliveries
 from citeflow.plans.calendar import county_month_rollup
 from citeflow.plans.export import export_by_month
-from citeflow.plans.models import first_two_ticket_features
+from citeflow.plans.models import first_two_ticket_features, repeat_offender_risk_model
 from citeflow.plans.prepare import prepare_tickets
 from citeflow.sinks.publish import publish, read_published
 from citeflow.sources.csv_files import read_tickets_csv
 from citeflow.sources.csv_lines import classify_lines, ingest_ticket_lines
 from citeflow.sources.tables import TICKET_SCHEMA
+from citeflow.streaming import deliveries
 from citeflow.streaming.deliveries import DeliveryPipeline
 
 
@@ -137,3 +140,18 @@ def test_two_tickets_at_the_same_time_stay_two(spark):
     tickets = spark.createDataFrame(rows, "plate_id string, street_name string, violation_code string, plate_type string, "
                                           "vehicle_make string, violation_iso_timestamp string")
     assert first_two_ticket_features(tickets).first().same_street == 0.0
+
+
+def test_sessions_read_each_clock_once(spark, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp_ntz")
+    def time(minute):
+        parsed.add(1)
+        return None if minute == 4 else datetime.datetime(2014, 3, 5, 9, minute)
+
+    monkeypatch.setattr(deliveries, "row_timestamp", lambda rows: rows.withColumn("t", time("minute")))
+    pipeline = DeliveryPipeline(spark, tempfile.mkdtemp(prefix="pipeline-"))
+    pipeline._sessions(spark.range(5).select(F.lit("P1").alias("plate_id"), F.col("id").cast("int").alias("minute")), 0)
+    assert [r.tickets for r in pipeline.plate_sessions().collect()] == [4]
+    assert parsed.value == 5
