@@ -155,3 +155,24 @@ def test_sessions_read_each_clock_once(spark, monkeypatch):
     pipeline._sessions(spark.range(5).select(F.lit("P1").alias("plate_id"), F.col("id").cast("int").alias("minute")), 0)
     assert [r.tickets for r in pipeline.plate_sessions().collect()] == [4]
     assert parsed.value == 5
+
+
+def test_an_earlier_copy_that_arrives_later_wins_without_streaming_state(spark):
+    def deliver(name, *rows):
+        tickets = spark.createDataFrame(rows, "summons_number bigint, plate_id string, loaded_at string")
+        given = {c: F.col(c).cast(kind) for c, kind in tickets.dtypes} | {"source_file": F.lit(name)}
+        given["loaded_at"] = F.col("loaded_at").cast("timestamp_ntz")
+        schema = spark.createDataFrame([], TICKET_SCHEMA).schema
+        tickets.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]).write.parquet(
+            f"{source}/delivery={name}")
+
+    source, work = tempfile.mkdtemp(prefix="deliveries-"), tempfile.mkdtemp(prefix="pipeline-")
+    pipeline = DeliveryPipeline(spark, work)
+    deliver("b", (1, "LATER", "2014-03-06"), (2, "FIRST", "2014-03-06"))
+    pipeline.run(source)
+    deliver("c", (1, "FIRST", "2014-03-05"), (2, "LATER", "2014-03-07"), (3, "FIRST", "2014-03-07"))
+    pipeline.run(source)
+    assert sorted((r.summons_number, r.plate_id) for r in pipeline.distinct_citations().collect()) == [
+        (1, "FIRST"), (2, "FIRST"), (3, "FIRST")]
+    assert sum(r.loaded for r in pipeline.county_running_totals().collect()) == 3
+    assert not os.path.exists(f"{work}/_checkpoint/state")
