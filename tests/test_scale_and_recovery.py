@@ -176,3 +176,19 @@ def test_an_earlier_copy_that_arrives_later_wins_without_streaming_state(spark):
         (1, "FIRST"), (2, "FIRST"), (3, "FIRST")]
     assert sum(r.loaded for r in pipeline.county_running_totals().collect()) == 3
     assert not os.path.exists(f"{work}/_checkpoint/state")
+
+
+def test_hourly_counts_read_each_clock_once(spark, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp_ntz")
+    def time(minute):
+        parsed.add(1)
+        return None if minute == 4 else datetime.datetime(2014, 3, 5, 9, minute)
+
+    monkeypatch.setattr(deliveries, "row_timestamp", lambda rows: rows.withColumn("t", time("minute")))
+    pipeline = DeliveryPipeline(spark, tempfile.mkdtemp(prefix="pipeline-"))
+    pipeline._hourly(spark.range(5).select(F.lit("2014-03-06").cast("timestamp_ntz").alias("loaded_at"),
+                                           F.col("id").cast("int").alias("minute")), 0)
+    assert [(r.tickets, r.late_dropped) for r in pipeline.hourly_counts().collect()] == [(4, 0)]
+    assert parsed.value == 5
