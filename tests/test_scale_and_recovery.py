@@ -192,3 +192,18 @@ def test_hourly_counts_read_each_clock_once(spark, monkeypatch):
                                            F.col("id").cast("int").alias("minute")), 0)
     assert [(r.tickets, r.late_dropped) for r in pipeline.hourly_counts().collect()] == [(4, 0)]
     assert parsed.value == 5
+
+
+def test_alerts_count_each_citation_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def plate(number):
+        read.add(1)
+        return "P1"
+
+    new = spark.range(5).select(plate("id").alias("plate_id"), F.lit("2014-03-06").cast("timestamp_ntz").alias("loaded_at"))
+    pipeline = DeliveryPipeline(spark, tempfile.mkdtemp(prefix="pipeline-"))
+    pipeline._alerts(new, 0)
+    assert [r.tickets_at_alert for r in pipeline.repeat_alerts().collect()] == [5]
+    assert read.value <= 10
