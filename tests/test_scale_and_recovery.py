@@ -207,3 +207,20 @@ def test_alerts_count_each_citation_once(spark):
     pipeline._alerts(new, 0)
     assert [r.tickets_at_alert for r in pipeline.repeat_alerts().collect()] == [5]
     assert read.value <= 10
+
+
+def test_the_risk_model_reads_its_tickets_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def plate_type(number):
+        read.add(1)
+        return "PAS" if number % 2 else "COM"
+
+    tickets = spark.range(400).select(
+        F.concat(F.lit("P"), F.when(F.col("id") < 200, F.col("id") % 20).otherwise(F.col("id") % 100 + 20)).alias("plate_id"),
+        plate_type("id").alias("plate_type"), F.lit("Elm").alias("street_name"), F.lit(7).alias("violation_code"),
+        F.date_format(F.timestamp_seconds(1_394_000_000 + F.col("id") * 3600), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+        .alias("violation_iso_timestamp"))
+    assert repeat_offender_risk_model(tickets).count() == 120
+    assert read.value == 400
