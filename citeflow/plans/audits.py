@@ -7,7 +7,9 @@ nowhere."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,11 +75,19 @@ def parser_disagreements(tickets: DataFrame) -> DataFrame:
     return x.where(differ)
 
 
+def _shared(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys, nulls equal, another row has too.  Counting distinct
+    values multiplies its input, so the many rows that stand alone go first."""
+    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    return rows.withColumn("_n", n).where(F.col("_n") >= 2).drop("_n")
+
+
 def dedup_collision_report(tickets: DataFrame) -> DataFrame:
     """Ticket identities shared by two or more raw rows, with how many distinct
     citation numbers, makes, counties, agencies and dates those rows carry."""
-    parsed = parse_tickets(tickets)
-    g = parsed.groupBy(*IDENTITY).agg(
+    parsed = parse_tickets(tickets).select(
+        *IDENTITY, "summons_number", "vehicle_make", "violation_county", "issuing_agency", "issue_date")
+    return _shared(parsed, IDENTITY).groupBy(*IDENTITY).agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_distinct("summons_number").alias("distinct_summons"),
         F.count_distinct("vehicle_make").alias("distinct_makes"),
@@ -85,7 +95,6 @@ def dedup_collision_report(tickets: DataFrame) -> DataFrame:
         F.count_distinct("issuing_agency").alias("distinct_agencies"),
         F.count_distinct("issue_date").alias("distinct_dates"),
     )
-    return g.where(F.col("raw_rows") >= 2)
 
 
 def cross_day_merges(collisions: DataFrame) -> DataFrame:

@@ -224,3 +224,9 @@ def test_the_risk_model_reads_its_tickets_once(spark):
         .alias("violation_iso_timestamp"))
     assert repeat_offender_risk_model(tickets).count() == 120
     assert read.value == 400
+
+
+def test_dedup_collision_report_counts_distinct_values_of_shared_rows_only(spark):
+    report = dedup_collision_report(spark.createDataFrame([], TICKET_SCHEMA).union(spark.createDataFrame([], TICKET_SCHEMA)))
+    plan = report._jdf.queryExecution().analyzed().toString()
+    assert plan.index("count(distinct") < plan.index("Filter (_n") < plan.index("Window")
