@@ -154,14 +154,13 @@ def late_arrivals(tickets: DataFrame, late_after_days: int = 30) -> DataFrame:
 
 def duplicate_deliveries(tickets: DataFrame) -> DataFrame:
     content = [c for c in tickets.columns if c not in ("source_file", "loaded_at")]
-    g = tickets.groupBy("summons_number").agg(
+    return _shared(tickets, ["summons_number"]).groupBy("summons_number").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("source_file").alias("files"),
         F.count_distinct(F.struct(*content)).alias("versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    return g.where(F.col("copies") >= 2)
 
 
 def registration_state_counts(tickets: DataFrame, placeholders=PLACEHOLDER_PLATES) -> DataFrame:

@@ -230,3 +230,9 @@ def test_dedup_collision_report_counts_distinct_values_of_shared_rows_only(spark
     report = dedup_collision_report(spark.createDataFrame([], TICKET_SCHEMA).union(spark.createDataFrame([], TICKET_SCHEMA)))
     plan = report._jdf.queryExecution().analyzed().toString()
     assert plan.index("count(distinct") < plan.index("Filter (_n") < plan.index("Window")
+
+
+def test_duplicate_deliveries_counts_distinct_values_of_shared_rows_only(spark):
+    report = duplicate_deliveries(spark.createDataFrame([], TICKET_SCHEMA).union(spark.createDataFrame([], TICKET_SCHEMA)))
+    plan = report._jdf.queryExecution().analyzed().toString()
+    assert plan.index("count(distinct") < plan.index("Filter (_n") < plan.index("Window")
