@@ -43,8 +43,11 @@ def segment_of(keys: np.ndarray) -> np.ndarray:
 def held(bits: np.ndarray, segment: np.ndarray, h: np.ndarray) -> np.ndarray:
     """Places in ``h`` whose hash is in the filter (or, rarely, seems to be)."""
     left, step, width = np.arange(len(h)), (h >> np.uint64(32)) | np.uint64(1), np.uint64(bits.shape[1] * 8)
+    flat, start = bits.reshape(-1), segment * (bits.shape[1] * 8)
     for _ in range(PROBES):
-        at = (h % width).astype(np.int64)
-        yes = (bits[segment[left], at >> 3] << (at & 7).astype(np.uint8)) & 128 > 0
-        left, h, step = left[yes], (h + step)[yes], step[yes]
+        at = start + (h % width).astype(np.int64)
+        yes = np.flatnonzero((flat.take(at >> 3) << (at & 7).astype(np.uint8)) & 128)
+        if len(yes) < len(left):
+            left, h, step, start = (x.take(yes) for x in (left, h, step, start))
+        h = h + step
     return left

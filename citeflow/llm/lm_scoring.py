@@ -32,11 +32,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeflow.llm.bloom import SEGMENTS, collect_filter, held, segment_of
-from citeflow.llm.words import mix, small_slices, text_bytes, word_hashes
+from citeflow.llm.words import mix, small_slices, word_hashes
 from citeflow.session import stage
 
 LEVEL_BASE = 1.3
@@ -50,14 +51,15 @@ PAIR_SHARE = 0.1
 EDGE = word_hashes([b"\n"])
 
 
-def _tokens(texts: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts, an end token after each; and tokens per text."""
-    parts, sizes = [], []
-    for text in texts:
-        words = text.lower().split()
-        parts += [word_hashes(words), EDGE]
-        sizes.append(len(words) + 1)
-    return np.concatenate(parts), np.array(sizes, np.int64)
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the different words of all texts, the place there of each token,
+    and tokens per text.  An end token follows the words of each text."""
+    # The space at the end makes the split return an empty word there, and only there.
+    ended = pc.binary_join_element_wise(texts.fill_null(""), "", " ")
+    split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(ended)))
+    found = split.flatten().dictionary_encode()
+    words = [word or b"\n" for word in found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)]
+    return word_hashes(words), found.indices.to_numpy(), pc.list_value_length(split).to_numpy().astype(np.int64)
 
 
 def _before(tokens: np.ndarray) -> np.ndarray:
@@ -84,7 +86,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["size", "ngram", "n"])
 
     for batch in small_slices(batches, "text"):
-        held.append(_tokens(text_bytes(batch.column("text")))[0])
+        words, place, _ = _tokens(batch.column("text"))
+        held.append(words[place])
         if sum(map(len, held)) > 4_000_000:
             yield from counted()
     if held:
@@ -95,7 +98,8 @@ def ngram_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(size, ngram, n, level): how often each word (size 1) and each pair
     (size 2) occurs; ``ngram`` is the hash of its words."""
     found = docs.select(F.col(text).alias("text")).mapInArrow(_count, "size byte, ngram long, n long")
-    return found.groupBy("size", "ngram").agg(F.sum("n").alias("n")).withColumn("level", _level(F.col("n")))
+    # No task gives an n-gram often, so summing before the shuffle would only cost time.
+    return found.repartition("size", "ngram").groupBy("size", "ngram").agg(F.sum("n").alias("n")).withColumn("level", _level(F.col("n")))
 
 
 def _level(n: Column) -> Column:
@@ -107,11 +111,37 @@ def _entry(ngrams: np.ndarray, level: int) -> np.ndarray:
     return mix(ngrams + np.array([level], np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
+PACKED = {"size": np.int8, "ngram": np.uint64, "level": np.uint8}
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts the n-grams of a segment together, as arrays: these take half the bytes of single rows."""
+    held: list[pa.RecordBatch] = []
+
+    def packed() -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        held.clear()
+        columns = [table[name].to_numpy().astype(kind) for name, kind in PACKED.items()]
+        segment = segment_of(columns[1])
+        order, ends = np.argsort(segment, kind="stable"), np.cumsum(np.bincount(segment, minlength=SEGMENTS))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(SEGMENTS)),
+             *(pa.array([x.tobytes() for x in np.split(c[order], ends[:-1])], pa.binary()) for c in columns)],
+            ["segment", *PACKED])
+
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) > 1_000_000:
+            yield packed()
+    if held:
+        yield packed()
+
+
 def _entries(stored: dict[int, list[int]]):
     """Each n-gram of a group with every level stored for its size, up to its own."""
 
     def entries(part: pd.DataFrame) -> np.ndarray:
-        ngrams, levels, size = part["ngram"].to_numpy().view(np.uint64), part["level"].to_numpy(), part["size"].to_numpy()
+        size, ngrams, levels = (np.frombuffer(b"".join(part[name]), kind) for name, kind in PACKED.items())
         return np.concatenate([_entry(ngrams[(size == k) & (levels >= level)], level)
                                for k, held_levels in stored.items() for level in held_levels])
 
@@ -138,26 +168,42 @@ class Model:
     exact_n: np.ndarray
     exact_first: int  # words of lower levels are not in ``exact``
 
-    def levels(self, ngrams: np.ndarray, size: int) -> np.ndarray:
-        """Level of each n-gram, by probing upwards until a level is missing; 0 if the filter lacks it."""
-        found, left, segment = np.zeros(len(ngrams), np.int64), np.arange(len(ngrams)), segment_of(ngrams)
+    def count(self, words: np.ndarray) -> np.ndarray:
+        """Exact count of each word that is in ``exact``, else 0."""
+        if not len(self.exact):
+            return np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.exact, words), len(self.exact) - 1)
+        return np.where(self.exact[at] == words, self.exact_n[at], 0)
+
+    def levels(self, ngrams: np.ndarray, size: int, counts: np.ndarray | None = None) -> np.ndarray:
+        """Level of each n-gram, by probing upwards until a level is missing; 0 if the filter lacks it.
+        The filter has all levels of a known count, so only those above it are probed."""
+        found, segment = np.zeros(len(ngrams), np.int64), segment_of(ngrams)
+        if counts is not None:
+            known = counts > 0
+            found[known] = 1 + np.floor(np.log(counts[known]) / math.log(LEVEL_BASE) + 1e-9)
+        left = np.argsort(segment.astype(np.uint8), kind="stable")  # one segment after another fits the processor's cache
         for level in self.stored[size]:
-            left = left[held(self.bits, segment[left], _entry(ngrams[left], level))]
+            sure = found[left] >= level
+            probed = left[~sure]
+            probed = probed[held(self.bits, segment[probed], _entry(ngrams[probed], level))]
+            found[probed] = level
+            left = np.concatenate([left[sure], probed])
             if not len(left):
                 break
-            found[left] = level
         return found
 
-    def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """log10 probability of each token after the one before it; the places of
+    def score(self, words: np.ndarray, at: np.ndarray,
+              counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """log10 probability of each token ``words[at]`` after the one before it; the places of
         those that need levels from the table of counts, which have 0; and for
         these the hashes and levels of the word, the one before, and the pair."""
+        tokens = words[at]
         before = _before(tokens)
-        words, at = np.unique(tokens, return_inverse=True)
-        level = self.levels(words, 1)[at]
+        level = self.levels(words, 1, counts)[at]
         ngrams = _pairs(before, tokens)
-        pairs, at = np.unique(ngrams, return_inverse=True)
-        pair = self.levels(pairs, 2)[at]
+        pairs, place = np.unique(ngrams, return_inverse=True)
+        pair = self.levels(pairs, 2)[place]
         known = np.concatenate([self.levels(EDGE, 1), level[:-1]])  # of the word before
         lacking = (pair == 0) & (self.rest[2] > 0) | ((level == 0) | (known == 0)) & (self.rest[1] > 0)
         open = np.flatnonzero(lacking)
@@ -202,7 +248,7 @@ def train(spark: SparkSession, counts: DataFrame, filter_bits: int = FILTER_BITS
     whole = 8 * SEGMENTS  # each segment has whole bytes
     bits = collect_filter(
         counts.where(F.col("level") >= F.when(F.col("size") == 1, first[1]).otherwise(first[2]))
-        .select(F.pmod(F.col("ngram"), F.lit(SEGMENTS)).alias("segment"), "size", "ngram", "level"),
+        .select(*PACKED).mapInArrow(_pack, "segment long, size binary, ngram binary, level binary"),
         whole * (1 + entries * BITS_PER_ENTRY // whole), _entries(stored))
 
     total, distinct = sum(sums.values()), sum(words.values())
@@ -268,14 +314,15 @@ def score_texts(spark: SparkSession, docs: DataFrame, counts: DataFrame, model:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = Model(**shared.value)
         for batch in small_slices(batches, "text"):
-            tokens, sizes = _tokens(text_bytes(batch.column("text")))
+            words, place, sizes = _tokens(batch.column("text"))
+            tokens = words[place]
             row, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
-            at = np.minimum(np.searchsorted(m.exact, tokens), max(len(m.exact) - 1, 0))
-            known = m.exact[at] == tokens if len(m.exact) else np.zeros(len(tokens), bool)
-            n = np.where(known, m.exact_n[at] if len(m.exact) else 0, 0)
+            counts = m.count(words)
+            n = counts[place]
+            known = n > 0
             others = tokens[~known] if m.exact_first > 1 else tokens[:0]
             ends = np.cumsum(np.bincount(row[~known], minlength=len(sizes))) if m.exact_first > 1 else sizes * 0
-            score, open, lacking = m.score(tokens)
+            score, open, lacking = m.score(words, place, counts)
             open_ends = np.searchsorted(open, np.concatenate([starts, [len(tokens)]])).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("flag"), pa.array(sizes),
