@@ -22,6 +22,7 @@ from citeflow.sources.csv_lines import classify_lines, ingest_ticket_lines
 from citeflow.sources.tables import TICKET_SCHEMA
 from citeflow.streaming import deliveries
 from citeflow.streaming.deliveries import DeliveryPipeline
+from citeflow.streaming.tables import AppendTable, FirstCopyTable
 
 
 @pytest.fixture
@@ -178,6 +179,16 @@ def test_an_earlier_copy_that_arrives_later_wins_without_streaming_state(spark):
     assert not os.path.exists(f"{work}/_checkpoint/state")
 
 
+def test_known_citations_are_not_sent_to_the_driver(spark, monkeypatch):
+    table = FirstCopyTable(spark, tempfile.mkdtemp(prefix="citations-") + "/t", "id bigint, at bigint", "id", ["at"])
+    rows = spark.range(10).withColumn("at", F.col("id"))
+    table.write_batch(rows, 0)
+    written = []
+    monkeypatch.setattr(AppendTable, "write_batch", lambda self, df, batch_id: written.append(df))
+    table.write_batch(rows, 1)
+    assert "Broadcast" not in written[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hourly_counts_read_each_clock_once(spark, monkeypatch):
     parsed = spark.sparkContext.accumulator(0)
 
