@@ -145,7 +145,7 @@ def nightly_records(spark: SparkSession, tickets: DataFrame, lines: DataFrame, a
     of the CSV exports that has it, with amendments applied and without voided
     citations.  Lines that can't be used are published as ``unusable_lines``."""
     path = fresh_path(spark, "classified-lines")
-    classified = stage_at(spark, classify_lines(lines), path)
+    classified = stage_at(spark, classify_lines(lines).drop("_text", "_header_text", "_names"), path)
     exported = bind_fields(classified)
     nameless = exported.where("summons_number is null").select("file_name", "line_number")
     bad = classified.where(F.col("outcome").isin(*BAD)).select("file_name", "line_number", "line", F.col("outcome").alias("reason"))

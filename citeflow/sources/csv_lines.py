@@ -58,9 +58,10 @@ def unquote_field(field: Column) -> Column:
     missing value."""
     closed = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
     unclosed = F.regexp_extract(field, r'(?s)^"(.*)$', 1)
-    text = (F.when(field.rlike(r'(?s)^".*"$'), F.regexp_replace(closed, '""', '"'))
-            .when(field.startswith('"'), F.regexp_replace(unclosed, '""', '"'))
-            .otherwise(field))
+    # Most fields are plain, and the first test spares them the expressions.
+    text = (F.when(~field.startswith('"'), field)
+            .when(field.rlike(r'(?s)^".*"$'), F.regexp_replace(closed, '""', '"'))
+            .otherwise(F.regexp_replace(unclosed, '""', '"')))
     return F.when(text != "", text)
 
 
@@ -81,10 +82,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         F.regexp_replace(_strip_cr(F.col("line")), f"^{BOM}", "").alias("_header_text"),
         header_names(F.col("line")).alias("_names"))
+    # Where each ticket field stands is looked up once per file, not per line.
+    headers = headers.withColumn("_places", F.array(
+        *[F.array_position("_names", name).cast("int") for name in TICKET_FIELDS]))
     x = lines.withColumn("_text", _strip_cr(F.col("line")))
     x = x.join(headers, on="file_name", how="left")
-    fields = split_fields(F.col("_text"))
-    x = x.withColumn("_fields", F.when(F.col("_text").rlike(WELL_FORMED), fields))
+    # Most lines hold no quote: they are well formed, and every comma separates.
+    text = F.col("_text")
+    plain = F.transform(F.split(text, ",", -1), lambda field: F.when(field != "", field))
+    x = x.withColumn("_fields", F.when(~text.contains('"'), plain).when(text.rlike(WELL_FORMED), split_fields(text)))
     n, expected = F.size("_fields"), F.size("_names")
     outcome = (F.when(F.col("line_number") == 1, "header")
                .when(F.col("_text") == "", "blank")
@@ -96,16 +102,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return x.withColumn("outcome", outcome)
 
 
-def bind_fields(classified: DataFrame, names=TICKET_FIELDS) -> DataFrame:
-    """Parsed lines as typed ticket rows: each output column takes the field
-    under the same header name in that line's file, or null."""
+def bind_fields(classified: DataFrame) -> DataFrame:
+    """Parsed lines as typed ticket rows: each column of ``TICKET_FIELDS`` takes the
+    field under the same header name in that line's file, or null."""
     good = classified.where(F.col("outcome") == "parsed")
-    cols = []
-    for name in names:
-        pos = F.array_position(F.col("_names"), name)
-        value = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
-        cols.append((digits_as_long(value) if name == "summons_number" else value).alias(name))
-    return good.select("file_name", "line_number", *cols)
+    cols = {name: F.get("_fields", F.get("_places", F.lit(i)) - 1) for i, name in enumerate(TICKET_FIELDS)}
+    cols["summons_number"] = digits_as_long(cols["summons_number"])
+    return good.select("file_name", "line_number", *[value.alias(name) for name, value in cols.items()])
 
 
 def ingest_ticket_lines(lines: DataFrame) -> DataFrame:
@@ -117,7 +120,7 @@ def ingest_files(spark: SparkSession, lines: DataFrame, target: str) -> DataFram
     ``tickets``, the parsed lines; ``quarantine``, the bad lines with their
     reason; and ``file_counts``, how many good, bad and blank lines each file has."""
     path = fresh_path(spark, "classified-lines")
-    classified = stage_at(spark, classify_lines(lines).drop("_text", "_header_text"), path)
+    classified = stage_at(spark, classify_lines(lines).drop("_text", "_header_text", "_names"), path)
     outcome = F.col("outcome")
     bind_fields(classified).write.parquet(f"{target}/tickets")
     classified.where(outcome.isin(*BAD)).select("file_name", "line_number", "line", outcome.alias("reason")).write.parquet(

@@ -16,9 +16,10 @@ from citeflow.plans.calendar import county_month_rollup
 from citeflow.plans.export import export_by_month
 from citeflow.plans.models import first_two_ticket_features, repeat_offender_risk_model
 from citeflow.plans.prepare import prepare_tickets
+from citeflow.session import stage
 from citeflow.sinks.publish import publish, read_published
 from citeflow.sources.csv_files import read_tickets_csv
-from citeflow.sources.csv_lines import classify_lines, ingest_ticket_lines
+from citeflow.sources.csv_lines import bind_fields, classify_lines, ingest_ticket_lines
 from citeflow.sources.tables import TICKET_SCHEMA
 from citeflow.streaming import deliveries
 from citeflow.streaming.deliveries import DeliveryPipeline
@@ -66,6 +67,14 @@ def test_a_million_characters_in_quotes(spark):
     assert len(ingest_ticket_lines(lines).first().street_name) == 600_000
 
 
+def test_fields_are_looked_up_by_name_once_per_file(spark):
+    lines = [("f", 1, "Plate ID,Color,Summons Number"), ("f", 2, "A1,,7"), ("f", 3, '"A,2",RED,8')]
+    lines = spark.createDataFrame(lines, "file_name string, line_number long, line string")
+    bound = bind_fields(stage(spark, classify_lines(lines), "classified"))
+    assert {(r.plate_id, r.summons_number, r.street_name) for r in bound.collect()} == {("A1", 7, None), ("A,2", 8, None)}
+    assert "array_position" not in bound._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_csv_files_are_bound_by_their_own_header(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     files = {"a": "Summons Number,Plate ID,Street Name\n7,P1,\"Main\n\"\"St\"\"\"\n",
