@@ -246,6 +246,18 @@ def test_the_risk_model_reads_its_tickets_once(spark):
     assert read.value == 400
 
 
+def test_the_risk_model_scores_plates_after_a_publication(spark):
+    publish(spark.range(1), "any", tempfile.mkdtemp(prefix="published-"))
+    tickets = spark.range(400).select(
+        F.concat(F.lit("P"), F.when(F.col("id") < 200, F.col("id") % 20).otherwise(F.col("id") % 100 + 20)).alias("plate_id"),
+        F.lit("PAS").alias("plate_type"), F.lit("Elm").alias("street_name"), F.lit(7).alias("violation_code"),
+        F.date_format(F.timestamp_seconds(1_394_000_000 + F.col("id") * 3600), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+        .alias("violation_iso_timestamp"))
+    scored = repeat_offender_risk_model(tickets).cache()
+    assert scored.where("risk between 0 and 1").count() == 120
+    scored.unpersist()
+
+
 def test_dedup_collision_report_counts_distinct_values_of_shared_rows_only(spark):
     report = dedup_collision_report(spark.createDataFrame([], TICKET_SCHEMA).union(spark.createDataFrame([], TICKET_SCHEMA)))
     plan = report._jdf.queryExecution().analyzed().toString()
