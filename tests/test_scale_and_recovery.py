@@ -188,6 +188,29 @@ def test_an_earlier_copy_that_arrives_later_wins_without_streaming_state(spark):
     assert not os.path.exists(f"{work}/_checkpoint/state")
 
 
+def test_each_citation_is_written_once_to_quarantine_or_main(spark):
+    source, work = tempfile.mkdtemp(prefix="deliveries-"), tempfile.mkdtemp(prefix="pipeline-")
+    pipeline = DeliveryPipeline(spark, work)
+    schema = spark.createDataFrame([], TICKET_SCHEMA).schema
+
+    def deliver(name, *rows):
+        tickets = spark.createDataFrame(rows, "summons_number bigint, issue_date string, loaded_at string")
+        tickets.withColumn("source_file", F.lit(name)).select(
+            *[(F.col(f.name) if f.name in (*tickets.columns, "source_file") else F.lit(None)).cast(f.dataType).alias(f.name)
+              for f in schema]).write.parquet(f"{source}/delivery={name}")
+        pipeline.run(source, ["late_quarantine"])
+
+    deliver("b", (1, "03/01/2014", "2014-03-31"), (2, "03/01/2014", "2014-04-01"), (3, "unknown", "2014-04-01"))
+    stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(work)
+    assert stored.count() == 3
+    # Nothing new, then the earlier copy of a citation that was late.
+    deliver("c", (1, "03/01/2014", "2014-04-02"))
+    assert [(r.summons_number, r.delay_days) for r in pipeline.late_quarantine().collect()] == [(2, 31)]
+    deliver("a", (2, "03/01/2014", "2014-03-02"), (4, "03/01/2014", "2014-05-01"))
+    assert [(r.summons_number, r.delay_days) for r in pipeline.late_quarantine().collect()] == [(4, 61)]
+    assert sorted(r.summons_number for r in pipeline.main_citations().collect()) == [1, 2, 3]
+
+
 def test_known_citations_are_not_sent_to_the_driver(spark, monkeypatch):
     table = FirstCopyTable(spark, tempfile.mkdtemp(prefix="citations-") + "/t", "id bigint, at bigint", "id", ["at"])
     rows = spark.range(10).withColumn("at", F.col("id"))
