@@ -35,12 +35,19 @@ DATASETS = (
 )
 
 
+def spread(tickets: DataFrame) -> DataFrame:
+    """The tickets dealt out anew, copies of a ticket together, so that parsing and
+    sorting come in tasks of a fixed size, however large the parts of the files are
+    that hold them."""
+    return tickets.hint("rebalance", *(F.col(c) for c in ("plate_id", "issue_date", "violation_time")))
+
+
 @contextmanager
 def staged_prepared(spark: SparkSession, tickets: DataFrame, verbose: bool = True) -> Iterator[DataFrame]:
     """The prepared tickets, staged for the time of a job; reports what
     deduplication dropped."""
     path = fresh_path(spark, "prepared")
-    prepared = stage_at(spark, prepare_tickets(tickets), path)
+    prepared = stage_at(spark, prepare_tickets(spread(tickets)), path)
     row = dedup_audit(tickets, prepared).first()
     log.info("deduplication: %s rows before, %s after, %s dropped", *row)
     if verbose:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from citeflow.functions.dates import iso_text_to_timestamp, start_of_hour
 from citeflow.operators.aggregates import keep_frequent
 from citeflow.operators.components import connected_components
+from citeflow.plans import jobs
 from citeflow.plans.agency import agency_county_cube
 from citeflow.plans.audits import dedup_collision_report, duplicate_deliveries
 from citeflow.plans.calendar import county_month_rollup
@@ -188,6 +189,24 @@ def test_an_earlier_copy_that_arrives_later_wins_without_streaming_state(spark):
     assert not os.path.exists(f"{work}/_checkpoint/state")
 
 
+def test_tickets_of_one_large_file_part_are_prepared_in_several_tasks(spark, settings, monkeypatch):
+    settings(spark_sql_adaptive_advisoryPartitionSizeInBytes="16k", spark_sql_adaptive_coalescePartitions_minPartitionSize="1k")
+    given = {"plate_id": F.col("id").cast("string"), "issue_date": F.lit("03/05/2014"), "violation_time": F.lit("0900A")}
+    fields = spark.createDataFrame([], TICKET_SCHEMA).schema
+    tickets = spark.range(0, 20000, 1, 1).select(
+        *[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+    tasks = []
+
+    def prepare(rows):
+        tasks.append(rows.select("plate_id", F.spark_partition_id().alias("task")).agg(F.count_distinct("task")).first()[0])
+        return prepare_tickets(rows)
+
+    monkeypatch.setattr(jobs, "prepare_tickets", prepare)
+    with jobs.staged_prepared(spark, tickets, verbose=False) as prepared:
+        assert prepared.count() == 20000
+    assert tasks[0] > 1
+
+
 def test_each_citation_is_written_once_to_quarantine_or_main(spark):
     source, work = tempfile.mkdtemp(prefix="deliveries-"), tempfile.mkdtemp(prefix="pipeline-")
     pipeline = DeliveryPipeline(spark, work)
